@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.split() and str.strip() see it: the
 # regex class \s, the separator categories, and the ASCII information
 # separators and NEL that \s leaves out.
-WHITE_SPACE_CLASS = r"[\s\p{Z}\x1c-\x1f\x85]"
+WHITE_SPACE_CLASS = r"[\s\x0B\p{Z}\x1c-\x1f\x85]"
 
 _NUMBER_TYPE = "decimal(38,10)"
 

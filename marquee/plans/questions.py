@@ -22,7 +22,9 @@ from marquee.operators.ranking import rows_at_max, top_k, top_k_per_group
 from marquee.plans.tables import FilmTables
 from marquee.schemas import FILM_KEY
 
-_BY_FILM = [F.col("title").asc(), F.col("year").asc()]
+def _by_film():
+    """Tie-breaking keys of film rankings: title, then year, ascending."""
+    return [F.col("title").asc(), F.col("year").asc()]
 
 
 # Shared per-film tables ------------------------------------------------------
@@ -58,11 +60,11 @@ def all_films(t: FilmTables) -> DataFrame:
 # Q3, Q4: best and worst rated -----------------------------------------------
 
 def top_rated(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
-    return top_k(_rated(t, mode), k, [F.col("rating").desc(), *_BY_FILM])
+    return top_k(_rated(t, mode), k, [F.col("rating").desc(), *_by_film()])
 
 
 def bottom_rated(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
-    return top_k(_rated(t, mode), k, [F.col("rating").asc(), *_BY_FILM])
+    return top_k(_rated(t, mode), k, [F.col("rating").asc(), *_by_film()])
 
 
 # Q5: most voted --------------------------------------------------------------
@@ -71,7 +73,7 @@ def most_voted(t: FilmTables, mode: str = POOLED, with_ties: bool = False) -> Da
     voted = film_votes(t, mode).where(F.col("votes").isNotNull())
     if with_ties:
         return rows_at_max(voted, "votes")
-    return top_k(voted, 1, [F.col("votes").desc(), *_BY_FILM])
+    return top_k(voted, 1, [F.col("votes").desc(), *_by_film()])
 
 
 # Q6: most reviewed (the same in both readings) -------------------------------
@@ -79,7 +81,7 @@ def most_voted(t: FilmTables, mode: str = POOLED, with_ties: bool = False) -> Da
 def most_reviewed(t: FilmTables) -> DataFrame:
     per_film = t.listing.groupBy(*FILM_KEY).agg(F.avg("num_reviews").alias("num_reviews"))
     return top_k(per_film.where(F.col("num_reviews").isNotNull()), 1,
-                 [F.col("num_reviews").desc(), *_BY_FILM])
+                 [F.col("num_reviews").desc(), *_by_film()])
 
 
 # Q7, Q8: films and mean rating per genre ------------------------------------
@@ -123,7 +125,7 @@ def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame
                    .where(F.col("rating").isNotNull() & (F.col("votes") > 0))
                    .withColumn("weighted_rating",
                                F.bround(F.col("rating") * F.log10(F.col("votes")), 1)))
-        order = [F.col("weighted_rating").desc(), F.col("rating").desc(), *_BY_FILM]
+        order = [F.col("weighted_rating").desc(), F.col("rating").desc(), *_by_film()]
     else:
         r = films.film_ratings_per_source(t.catalog, t.listing)
         v = films.film_votes_per_source(t.catalog, t.listing)
@@ -132,7 +134,7 @@ def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame
                    .where(F.col("rating").isNotNull() & (F.col("votes") > 0))
                    .withColumn("weighted_rating",
                                F.round(F.col("rating") * F.log10(F.col("votes")), 1)))
-        order = [F.col("weighted_rating").desc(), *_BY_FILM, F.col("rating").asc(),
+        order = [F.col("weighted_rating").desc(), *_by_film(), F.col("rating").asc(),
                  F.col("votes").asc()]
     out = scored.select("title", "year", "weighted_rating", "rating", "votes")
     return top_k(out, k, order)
@@ -152,10 +154,10 @@ def top_per_decade(
     if years is not None:
         lo, hi = years
         rated = rated.where((F.col("year") >= lo) & (F.col("year") < hi))
-    best = top_k_per_group(_with_decade(rated), ["decade"], [F.col("rating").desc(), *_BY_FILM], k)
+    best = top_k_per_group(_with_decade(rated), ["decade"], [F.col("rating").desc(), *_by_film()], k)
     out = best.select("decade", "title", "year", "rating")
     if mode == POOLED:
-        out = out.orderBy(F.col("decade").asc(), F.col("rating").desc(), *_BY_FILM)
+        out = out.orderBy(F.col("decade").asc(), F.col("rating").desc(), *_by_film())
     return out
 
 
@@ -204,7 +206,8 @@ def director_actor_pairs(t: FilmTables, k: int = 10) -> DataFrame:
 
 # Q18, Q19: review words of the best and worst listing films -----------------
 
-_PICK_KEYS = [F.col("title").asc(), F.col("year").asc(), F.col("review_url").asc()]
+def _pick_keys():
+    return [F.col("title").asc(), F.col("year").asc(), F.col("review_url").asc()]
 
 
 def review_corpus(t: FilmTables, k: int = 10) -> DataFrame:
@@ -215,10 +218,10 @@ def _review_words(t: FilmTables, mode: str, best: bool, k: int) -> DataFrame:
     check_mode(mode)
     corpus = review_corpus(t, k)
     direction = F.col("rating").desc() if best else F.col("rating").asc()
-    picks = top_k(corpus, k, [direction, *_PICK_KEYS])
+    picks = top_k(corpus, k, [direction, *_pick_keys()])
     split = SINGLE_SPACE if mode == POOLED else ANY_WHITE_SPACE
     words = reviews.words_per_pick(picks, split, as_map=(mode == PER_SOURCE))
-    return words.orderBy(direction, *_PICK_KEYS)
+    return words.orderBy(direction, *_pick_keys())
 
 
 def top_review_words(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:

@@ -25,9 +25,12 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# NULL is written as a lone NUL character, which text read from CSV does not
+# hold; an empty text is written as "" and so stays apart from NULL.
+NULL_MARK = "\u0000"
+
 # Options that make a CSV round trip exact: quotes are doubled inside quoted
-# values, values keep their outer spaces, records may span lines, and an
-# empty quoted value stays the empty text while an empty unquoted one is NULL.
+# values, values keep their outer spaces and records may span lines.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,7 +39,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
+    "nullValue": NULL_MARK,
     "emptyValue": "",
     "mode": "FAILFAST",
 }
