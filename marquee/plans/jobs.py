@@ -18,7 +18,8 @@ from marquee.plans import loads, questions
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_COLUMNS, LISTING_COLUMNS
 from marquee.sources.store import TableStore
-from marquee.sources.tables import read_raw
+from marquee.sources.tables import read_raw, table_path
+from marquee.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, root: str) -> FilmTables:
@@ -324,3 +325,24 @@ def approx_all_films_count(spark: SparkSession, root: str) -> DataFrame:
 def approx_corpus_top_words(spark: SparkSession, root: str) -> DataFrame:
     texts = _listing_texts(_t(spark, root))
     return sketches.frequent_words(texts, k=100, error=0.001)
+
+
+# Streams -----------------------------------------------------------------------
+
+def listing_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore.for_inputs(spark, root)
+    streams.load_listing_stream(spark, table_path(root, "genre_listing"), store)
+    return store.read("listing_stream")
+
+
+def review_pages_stream_text(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore.for_inputs(spark, root)
+    streams.load_review_text_stream(spark, table_path(root, "review_pages"), store)
+    return streams.read_review_text_table(store)
+
+
+def films_per_genre_stream(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore.for_inputs(spark, root)
+    catalog = _t(spark, root).catalog
+    streams.update_genre_counts_stream(spark, table_path(root, "genre_listing"), catalog, store)
+    return streams.genre_counts(catalog, store)
