@@ -70,7 +70,8 @@ def _partition_summary(capacity: int):
 
     Emits (word, count - floor) for its ``capacity`` most frequent words and
     one row (NULL, floor), where ``floor`` is the (capacity+1)-th largest
-    count (0 when the partition has no more words than the capacity).
+    count (0 when the partition has no more words than the capacity).  A
+    kept word may carry 0; it still competes for the top places.
     """
 
     def summarize(batches):
@@ -79,7 +80,7 @@ def _partition_summary(capacity: int):
             counts.update(batch["word"].value_counts().to_dict())
         top = counts.most_common(capacity + 1)
         floor = top[capacity][1] if len(top) > capacity else 0
-        kept = [(w, c - floor) for w, c in top[:capacity] if c > floor]
+        kept = [(w, c - floor) for w, c in top[:capacity]]
         words = [w for w, _ in kept] + [None]
         values = [c for _, c in kept] + [floor]
         yield pd.DataFrame({"word": pd.array(words, dtype="string"),
