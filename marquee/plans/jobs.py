@@ -285,7 +285,7 @@ def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.extract_texts(read_raw(spark, root, "review_pages"))
+    return reviews.extract_texts(read_raw(spark, root, "review_pages", spread=True))
 
 
 def _listing_texts(t: FilmTables) -> DataFrame:

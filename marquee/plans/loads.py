@@ -62,7 +62,7 @@ def load_reviews(
     """
     listing = store.read("listing") if store.exists("listing") else cleaning.listing_clean(
         read_raw(spark, root, "genre_listing"))
-    corpus = reviews.review_corpus(listing, read_raw(spark, root, "review_pages"), k)
+    corpus = reviews.review_corpus(listing, read_raw(spark, root, "review_pages", spread=True), k)
     corpus = corpus.select(*REVIEWS_COLUMNS)
     if replace:
         stored = store.overwrite(corpus, "reviews")
@@ -76,7 +76,7 @@ def stored_tables(store: TableStore, spark: SparkSession, root: str) -> FilmTabl
     t = FilmTables(
         raw_catalog=read_raw(spark, root, "film_catalog"),
         raw_listing=read_raw(spark, root, "genre_listing"),
-        raw_pages=read_raw(spark, root, "review_pages"),
+        raw_pages=read_raw(spark, root, "review_pages", spread=True),
     )
     t.stored = {name: store.read(name)
                 for name in ("catalog", "listing", "listing_per_source", "pooled")

@@ -32,7 +32,7 @@ class FilmTables:
         return cls(
             raw_catalog=read_raw(spark, root, "film_catalog"),
             raw_listing=read_raw(spark, root, "genre_listing"),
-            raw_pages=read_raw(spark, root, "review_pages"),
+            raw_pages=read_raw(spark, root, "review_pages", spread=True),
         )
 
     @cached_property

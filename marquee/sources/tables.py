@@ -20,9 +20,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table (``film_catalog``, ``genre_listing``, ``review_pages``)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+def read_raw(spark: SparkSession, root: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read one raw table (``film_catalog``, ``genre_listing``, ``review_pages``).
+
+    With ``spread=True`` a scan that yields fewer partitions than the
+    cluster has cores (a small file of one row group) is dealt round-robin
+    over the cores, so that CPU-heavy Python work downstream runs in
+    parallel.  A large table already has at least that many splits and is
+    left as it is.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 # NULL is written as a lone NUL character, which text read from CSV does not
