@@ -9,9 +9,11 @@ before the shuffle, so repeated deliveries of a hot film collapse locally.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.parse import (
     parse_double,
@@ -99,6 +101,36 @@ def pooled(catalog: DataFrame, listing: DataFrame) -> DataFrame:
     return tagged.select(*POOLED_COLUMNS)
 
 
+def row_digest(rows: DataFrame) -> list[Column]:
+    """Two independent hashes (96 bits) of every column of a row.
+
+    Hashing skips NULLs and runs array elements together, so the positions
+    of NULL columns and the sizes of arrays are hashed as well: rows that
+    differ in any column differ in their digest except by chance.
+    """
+    names = rows.columns
+    null_mask = reduce(
+        lambda a, b: a + b,
+        [F.when(F.col(n).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+         for i, n in enumerate(names)],
+    )
+    sizes = [F.size(f.name) for f in rows.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    parts = [*(F.col(n) for n in names), null_mask, *sizes]
+    return [F.xxhash64(*parts).alias("_row_a"), F.hash(*parts).alias("_row_b")]
+
+
+def distinct_view(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``rows.distinct().select(*keep)``, with a shuffle only as wide as ``keep``.
+
+    One output row per distinct full row: the deduplication groups by the
+    kept columns and a digest of the whole row, so the other columns never
+    cross the network.  Catalyst cannot prune columns below a ``distinct``
+    of whole rows by itself.
+    """
+    keyed = rows.select(*keep, *row_digest(rows)).distinct()
+    return keyed.drop("_row_a", "_row_b")
+
+
 def duplicate_groups(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Groups of rows equal in all ``columns`` that hold two or more rows.
 

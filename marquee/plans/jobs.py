@@ -59,10 +59,10 @@ def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return loads.row_counts([
         ("film_catalog", t.raw_catalog),
-        ("catalog", t.catalog),
+        ("catalog", t.catalog_view()),
         ("genre_listing", t.raw_listing),
-        ("listing", t.listing),
-        ("pooled", t.pooled),
+        ("listing", t.listing_view()),
+        ("pooled", t.pooled_view("source")),
         ("review_pages", t.pages),
         ("reviews", questions.review_corpus(t)),
     ])
@@ -120,7 +120,7 @@ def film_votes_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_film_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _actor_film_counts(_t(spark, root).catalog)
+    return _actor_film_counts(_t(spark, root).catalog_view("stars"))
 
 
 def listing_only_films(spark: SparkSession, root: str) -> DataFrame:
@@ -128,11 +128,13 @@ def listing_only_films(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_summary(spark: SparkSession, root: str) -> DataFrame:
-    return films.film_summary(_t(spark, root).pooled)
+    cols = ["title", "year", "source", "rating", "votes", "num_raters", "run_length", "genre"]
+    return films.film_summary(_t(spark, root).pooled_view(*cols))
 
 
 def listing_snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return films.snapshot_conflicts(_t(spark, root).listing)
+    cols = ["title", "year", "num_raters", "genre", "num_reviews", "rating"]
+    return films.snapshot_conflicts(_t(spark, root).listing_view(*cols))
 
 
 # The dashboard questions -----------------------------------------------------
@@ -281,7 +283,7 @@ def bottom_review_words_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return reviews.page_lookup(t.listing, t.pages)
+    return reviews.page_lookup(t.listing_view("review_url"), t.pages)
 
 
 def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +292,7 @@ def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _listing_texts(t: FilmTables) -> DataFrame:
     """Normalized text of the chosen page of every listing review URL."""
-    urls = t.listing.select(F.col("review_url").alias("url")).distinct()
+    urls = t.listing_view("review_url").select(F.col("review_url").alias("url")).distinct()
     pages = t.pages.join(urls, "url", "left_semi")
     return reviews.chosen_texts(pages).withColumnRenamed("url", "review_url")
 
@@ -314,12 +316,12 @@ def corpus_word_frequency(spark: SparkSession, root: str) -> DataFrame:
 # Estimates -------------------------------------------------------------------
 
 def approx_films_per_genre(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.films_per_genre_estimate(_t(spark, root).pooled)
+    return sketches.films_per_genre_estimate(_t(spark, root).pooled_view("title", "year", "genre"))
 
 
 def approx_all_films_count(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return sketches.film_count_estimate(t.catalog, t.listing)
+    return sketches.film_count_estimate(t.catalog_view("title", "year"), t.listing_view("title", "year"))
 
 
 def approx_corpus_top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -343,6 +345,6 @@ def review_pages_stream_text(spark: SparkSession, root: str) -> DataFrame:
 
 def films_per_genre_stream(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore.for_inputs(spark, root)
-    catalog = _t(spark, root).catalog
+    catalog = _t(spark, root).catalog_view("title", "year", "genre")
     streams.update_genre_counts_stream(spark, table_path(root, "genre_listing"), catalog, store)
     return streams.genre_counts(catalog, store)

@@ -32,15 +32,17 @@ def _by_film():
 def film_ratings(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return films.film_ratings(t.pooled)
-    return films.film_ratings_per_source(t.catalog, t.listing)
+        return films.film_ratings(t.pooled_view("title", "year", "rating"))
+    return films.film_ratings_per_source(t.catalog_view("title", "year", "rating"),
+                                         t.listing_view("title", "year", "rating"))
 
 
 def film_votes(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return films.film_votes(t.pooled)
-    return films.film_votes_per_source(t.catalog, t.listing)
+        return films.film_votes(t.pooled_view("title", "year", "votes", "num_raters"))
+    return films.film_votes_per_source(t.catalog_view("title", "year", "votes"),
+                                       t.listing_view("title", "year", "num_raters"))
 
 
 def _rated(t: FilmTables, mode: str) -> DataFrame:
@@ -50,11 +52,11 @@ def _rated(t: FilmTables, mode: str) -> DataFrame:
 # Q1, Q2: films of both sources, of either source ----------------------------
 
 def common_films(t: FilmTables) -> DataFrame:
-    return films.common_films(t.catalog, t.listing)
+    return films.common_films(t.catalog_view(*FILM_KEY), t.listing_view(*FILM_KEY))
 
 
 def all_films(t: FilmTables) -> DataFrame:
-    return films.all_films(t.catalog, t.listing)
+    return films.all_films(t.catalog_view(*FILM_KEY), t.listing_view(*FILM_KEY))
 
 
 # Q3, Q4: best and worst rated -----------------------------------------------
@@ -79,7 +81,7 @@ def most_voted(t: FilmTables, mode: str = POOLED, with_ties: bool = False) -> Da
 # Q6: most reviewed (the same in both readings) -------------------------------
 
 def most_reviewed(t: FilmTables) -> DataFrame:
-    per_film = t.listing.groupBy(*FILM_KEY).agg(F.avg("num_reviews").alias("num_reviews"))
+    per_film = t.listing_view(*FILM_KEY, "num_reviews").groupBy(*FILM_KEY).agg(F.avg("num_reviews").alias("num_reviews"))
     return top_k(per_film.where(F.col("num_reviews").isNotNull()), 1,
                  [F.col("num_reviews").desc(), *_by_film()])
 
@@ -89,15 +91,16 @@ def most_reviewed(t: FilmTables) -> DataFrame:
 def films_per_genre(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return genres.films_per_genre(t.pooled)
-    return genres.films_per_genre_per_source(t.catalog, t.listing_only)
+        return genres.films_per_genre(t.pooled_view("title", "year", "genre"))
+    return genres.films_per_genre_per_source(t.catalog_view("genre"), t.listing_only_view("genre"))
 
 
 def genre_mean_rating(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return genres.genre_mean_rating(t.pooled)
-    return genres.genre_mean_rating_per_source(t.catalog, t.listing_only)
+        return genres.genre_mean_rating(t.pooled_view("title", "year", "genre", "rating"))
+    return genres.genre_mean_rating_per_source(t.catalog_view("genre", "rating"),
+                                               t.listing_only_view("genre", "rating"))
 
 
 # Q9, Q10: run length ---------------------------------------------------------
@@ -105,14 +108,15 @@ def genre_mean_rating(t: FilmTables, mode: str = POOLED) -> DataFrame:
 def mean_runtime(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     rule = HALF_EVEN if mode == POOLED else HALF_UP
-    return genres.mean_runtime(t.listing_for(mode), rule)
+    return genres.mean_runtime(t.listing_view("run_length", mode=mode), rule)
 
 
 def genre_mean_runtime(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return genres.genre_mean_runtime(t.listing)
-    return genres.genre_mean_runtime_per_source(t.listing_per_source)
+        return genres.genre_mean_runtime(t.listing_view("title", "year", "genre", "run_length"))
+    return genres.genre_mean_runtime_per_source(
+        t.listing_view("genre", "run_length", mode=PER_SOURCE))
 
 
 # Q11: rating weighted by log10 of votes -------------------------------------
@@ -120,15 +124,16 @@ def genre_mean_runtime(t: FilmTables, mode: str = POOLED) -> DataFrame:
 def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        scored = (films.film_rating_and_votes(t.pooled)
+        rows = t.pooled_view("title", "year", "rating", "votes", "num_raters")
+        scored = (films.film_rating_and_votes(rows)
                    .select(*FILM_KEY, F.col("rating_mean").alias("rating"), "votes")
                    .where(F.col("rating").isNotNull() & (F.col("votes") > 0))
                    .withColumn("weighted_rating",
                                F.bround(F.col("rating") * F.log10(F.col("votes")), 1)))
         order = [F.col("weighted_rating").desc(), F.col("rating").desc(), *_by_film()]
     else:
-        r = films.film_ratings_per_source(t.catalog, t.listing)
-        v = films.film_votes_per_source(t.catalog, t.listing)
+        r = film_ratings(t, PER_SOURCE)
+        v = film_votes(t, PER_SOURCE)
         # All pairs of a film's rating entries and vote entries: a handful per film.
         scored = (r.join(v, FILM_KEY)
                    .where(F.col("rating").isNotNull() & (F.col("votes") > 0))
@@ -190,18 +195,19 @@ def decade_mean_rating(t: FilmTables, mode: str = POOLED) -> DataFrame:
 # Q15-Q17: cast ---------------------------------------------------------------
 
 def top_actors(t: FilmTables, k: int = 10) -> DataFrame:
-    return cast.top_actors(t.catalog, k)
+    return cast.top_actors(t.catalog_view("stars"), k)
 
 
 def top_film_actors(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return cast.top_film_actors(t.catalog, k)
-    return cast.top_film_actors_per_source(t.catalog, top_rated(t, PER_SOURCE), k)
+        return cast.top_film_actors(t.catalog_view("title", "year", "rating", "stars"), k)
+    return cast.top_film_actors_per_source(t.catalog_view("title", "year", "stars"),
+                                           top_rated(t, PER_SOURCE), k)
 
 
 def director_actor_pairs(t: FilmTables, k: int = 10) -> DataFrame:
-    return cast.director_actor_pairs(t.catalog, k)
+    return cast.director_actor_pairs(t.catalog_view("director", "stars"), k)
 
 
 # Q18, Q19: review words of the best and worst listing films -----------------
@@ -211,7 +217,7 @@ def _pick_keys():
 
 
 def review_corpus(t: FilmTables, k: int = 10) -> DataFrame:
-    return reviews.review_corpus(t.listing, t.pages, k)
+    return reviews.review_corpus(t.listing_view("title", "year", "rating", "review_url"), t.pages, k)
 
 
 def _review_words(t: FilmTables, mode: str, best: bool, k: int) -> DataFrame:

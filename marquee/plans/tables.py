@@ -13,11 +13,15 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, films
 from marquee.operators.cleaning import PER_SOURCE, POOLED
+from marquee.schemas import CATALOG_COLUMNS, FILM_KEY, LISTING_COLUMNS
 from marquee.sources.tables import read_raw
 
+_LISTING_TABLE = {POOLED: "listing", PER_SOURCE: "listing_per_source"}
+
 
 @dataclass
 class FilmTables:
@@ -66,6 +70,38 @@ class FilmTables:
     def listing_only(self) -> DataFrame:
         return films.listing_only(self.listing, self.catalog)
 
+    # Views: the clean tables restricted to the columns a question reads.
+    # Each keeps one row per distinct clean row, so row-weighted aggregates
+    # over a view equal those over the full table.
+
+    def catalog_view(self, *cols: str) -> DataFrame:
+        if "catalog" in self.stored:
+            return self.stored["catalog"].select(*cols)
+        return cleaning.distinct_view(cleaning.catalog_rows(self.raw_catalog), cols)
+
+    def listing_view(self, *cols: str, mode: str = POOLED) -> DataFrame:
+        name = _LISTING_TABLE[mode]
+        if name in self.stored:
+            return self.stored[name].select(*cols)
+        return cleaning.distinct_view(cleaning.listing_rows(self.raw_listing, mode), cols)
+
+    def pooled_view(self, *cols: str) -> DataFrame:
+        """Columns of the pooled table; ``source`` may be among them."""
+        if "pooled" in self.stored:
+            return self.stored["pooled"].select(*cols)
+        own = [c for c in cols if c != "source"]
+        cat = self.catalog_view(*[c for c in own if c in CATALOG_COLUMNS]).withColumn(
+            "source", F.lit("catalog"))
+        lst = self.listing_view(*[c for c in own if c in LISTING_COLUMNS]).withColumn(
+            "source", F.lit("listing"))
+        return cat.unionByName(lst, allowMissingColumns=True).select(*cols)
+
+    def listing_only_view(self, *cols: str) -> DataFrame:
+        """Columns of the listing rows whose film the catalog does not hold."""
+        wanted = list(dict.fromkeys([*FILM_KEY, *cols]))
+        rows = self.listing_view(*wanted)
+        return films.listing_only(rows, self.catalog_view(*FILM_KEY)).select(*cols)
+
     @property
     def pages(self) -> DataFrame:
         if self.raw_pages is None:
