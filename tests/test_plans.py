@@ -55,9 +55,11 @@ def test_windows_are_partitioned(spark, small_dir, name):
         assert not re.search(r"\], \[\], \[", window), window
 
 
-def test_scans_read_only_needed_columns(spark, small_dir):
+def test_shuffles_carry_only_needed_columns(spark, small_dir):
+    """Duplicates are defined over whole rows, so scans read every column;
+    the deduplication shuffle carries only a question's columns and a digest."""
     plan = _plan(jobs.top_rated(spark, small_dir))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "film_catalog" in line]
-    assert scans
-    for line in scans:
-        assert "description" not in line and "stars" not in line
+    aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert aggregates
+    for line in aggregates:
+        assert "description" not in line and "stars" not in line and "review_url" not in line
