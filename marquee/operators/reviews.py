@@ -37,6 +37,12 @@ def fetch_order(fetched_at: Column, fetch_id: Column) -> Column:
     return (micros * _big(_ID_SPAN) + ident).cast("decimal(38,0)")
 
 
+def fetched_at_of(order: Column) -> Column:
+    """The fetched_at packed into a ``fetch_order`` value."""
+    micros = F.floor(order / _big(_ID_SPAN)) - _big(_TIME_OFFSET)
+    return F.timestamp_micros(micros.cast("bigint"))
+
+
 def fetch_id_of(order: Column) -> Column:
     """The fetch_id packed into a ``fetch_order`` value."""
     return (F.pmod(order, _big(_ID_SPAN)) - _big(_ID_OFFSET)).cast("bigint")
@@ -45,7 +51,7 @@ def fetch_id_of(order: Column) -> Column:
 def chosen_fetches(pages: DataFrame) -> DataFrame:
     """Per URL, the latest successful fetch and the number of attempts.
 
-    Columns: url, fetch_id (NULL when no fetch succeeded), attempts.
+    Columns: url, fetch_id and fetched_at (NULL when no fetch succeeded), attempts.
     """
     narrow = pages.select("url", "status", "fetched_at", "fetch_id")
     ok = (F.col("status") == 200) & F.col("fetched_at").isNotNull() & F.col("fetch_id").isNotNull()
@@ -53,15 +59,15 @@ def chosen_fetches(pages: DataFrame) -> DataFrame:
         F.max(F.when(ok, fetch_order(F.col("fetched_at"), F.col("fetch_id")))).alias("best"),
         F.count(F.lit(1)).alias("attempts"),
     )
-    return agg.select("url", fetch_id_of(F.col("best")).alias("fetch_id"), "attempts")
+    return agg.select("url", fetch_id_of(F.col("best")).alias("fetch_id"),
+                      fetched_at_of(F.col("best")).alias("fetched_at"), "attempts")
 
 
 def page_lookup(listing: DataFrame, pages: DataFrame) -> DataFrame:
     """For every distinct review URL of the listing: the chosen fetch and attempts."""
     urls = listing.select(F.col("review_url")).distinct()
     chosen = chosen_fetches(pages).withColumnRenamed("url", "review_url")
-    times = pages.select("fetch_id", "fetched_at")
-    joined = urls.join(chosen, "review_url", "left").join(times, "fetch_id", "left")
+    joined = urls.join(chosen, "review_url", "left")
     return joined.select(
         "review_url",
         F.col("fetch_id").isNotNull().alias("fetch_ok"),
@@ -84,8 +90,9 @@ def chosen_texts(pages: DataFrame) -> DataFrame:
 
     Only chosen fetches reach the HTML parser.
     """
-    chosen = chosen_fetches(pages).where(F.col("fetch_id").isNotNull()).select("url", "fetch_id")
-    bodies = pages.where(F.col("status") == 200).select("fetch_id", "fetched_at", "html")
+    chosen = (chosen_fetches(pages).where(F.col("fetch_id").isNotNull())
+              .select("url", "fetch_id", "fetched_at"))
+    bodies = pages.where(F.col("status") == 200).select("fetch_id", "html")
     picked = chosen.join(bodies, "fetch_id")
     text = review_text(F.col("html")).getField("review_text")
     return picked.select("url", "fetch_id", "fetched_at", normalize(text).alias("review_text"))

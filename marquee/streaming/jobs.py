@@ -92,7 +92,7 @@ def _merge_latest(store: TableStore, table: str, buckets: int):
     """foreachBatch function: merge a batch of fetch texts into the per-URL table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where((F.col("status") == 200) & F.col("html").isNotNull())
+        ok = batch.where(F.col("status") == 200)
         ranked = ok.select("url", "fetch_id", "fetched_at", "html",
                            fetch_order(F.col("fetched_at"), F.col("fetch_id")).alias("_order"))
         latest = ranked.groupBy("url").agg(F.max("_order").alias("_order"))
