@@ -169,3 +169,18 @@ def test_load_row_counts(spark, root):
     assert dict(rows(jobs.load_row_counts(spark, root))) == {
         "film_catalog": 5, "catalog": 3, "genre_listing": 5, "listing": 4, "pooled": 7,
         "review_pages": 4, "reviews": 3}
+
+
+def test_full_reload_is_repeatable(spark, root):
+    first = dict(rows(jobs.full_reload(spark, root)))
+    # Partly stale state: an extra append, then a reload must discard it.
+    jobs.review_corpus_load(spark, root)
+    second = dict(rows(jobs.full_reload(spark, root)))
+    assert first == second == dict(rows(jobs.load_row_counts(spark, root)))
+
+
+def test_dashboard_refresh_answers_every_question(spark, root):
+    for mode in ("pooled", "per_source"):
+        got = {r["question"]: r["row_count"] for r in jobs.dashboard_refresh(spark, root, mode).collect()}
+        assert len(got) == 19
+        assert got["top_rated"] == 3 and got["all_films"] == 4
