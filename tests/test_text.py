@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions.html_text import extract_pieces
 from marquee.functions.text import ANY_WHITE_SPACE, SINGLE_SPACE, STOP_WORDS, normalize, tokens
 from marquee.plans import jobs
+from tests import html_reference
 
 REVIEW = '<div class="text show-more__control">{}</div>'
 
@@ -42,6 +43,33 @@ def test_extract_none():
     assert extract_pieces(None) is None
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_scanner_matches_standard_parser(spark, data_dir, folder):
+    """Every page of the test tables gives the same pieces as html.parser."""
+    path = data_dir / folder / "review_pages.parquet"
+    if not path.exists():
+        pytest.skip(f"no {folder} tables")
+    pages = [r[0] for r in spark.read.parquet(str(path)).where("html IS NOT NULL").select("html").collect()]
+    assert pages
+    for page in pages:
+        assert extract_pieces(page) == html_reference.extract_pieces(page)
+
+
+@pytest.mark.parametrize("html", [
+    '<DIV CLASS="text show-more__control">Upper</DIV>',
+    "<div class='text show-more__control' id=x>single</div>",
+    '<div title="a > b" class="text show-more__control">gt in value</div>',
+    '<div class="text&#32;show-more__control">encoded</div>',
+    '<div class="text show-more__control"/>after',
+    '<div class="text show-more__control">a<script>x</script>b<style>y</style>c</div>',
+    '<div class="text show-more__control">x</div ><div class="text show-more__control">y',
+    '<div class="text show-more__control">1 < 2 &lt; 3 &amp</div>',
+    '<div class="text show-more__control"><!-- c -->t<?pi?><!doctype x></div>',
+])
+def test_scanner_edge_cases_match_standard_parser(html):
+    assert extract_pieces(html) == html_reference.extract_pieces(html)
+
+
 def test_extract_job_counts_pieces(spark, small_dir):
     got = jobs.review_text_extract(spark, small_dir).collect()
     pages = spark.read.parquet(f"{small_dir}/review_pages.parquet").where(
