@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.exact import HALF_EVEN, mean_tenths, tenths
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.schemas import FILM_KEY
 
@@ -96,3 +97,25 @@ def top_film_actors_per_source(
         [F.col("film_count").desc(), F.col("title").asc(), F.col("actor").asc(),
          F.col("rating").asc()],
     )
+
+
+def director_film_stats(director_films: DataFrame, film_stats: DataFrame) -> DataFrame:
+    """Per first-listed director: films, mean pooled film rating and total votes.
+
+    ``director_films`` holds catalog rows (title, year, director);
+    ``film_stats`` one row per film with ``rating`` (rounded) and ``votes``.
+    The rating is the exact mean of the directors' rated films' ratings,
+    rounded half-even; votes skip films without a count.
+    """
+    pairs = (director_films.where(F.size("director") > 0)
+             .select(F.get(F.col("director"), 0).alias("director"), *FILM_KEY)
+             .distinct())
+    joined = pairs.join(film_stats.select(*FILM_KEY, "rating", "votes"), FILM_KEY)
+    t = tenths(F.col("rating"))
+    agg = joined.groupBy("director").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.sum(t).alias("s"), F.count(t).alias("n"),
+        F.sum("votes").alias("votes"),
+    )
+    return agg.select("director", "films",
+                      mean_tenths(F.col("s"), F.col("n"), HALF_EVEN).alias("rating"), "votes")

@@ -163,3 +163,10 @@ def words_per_pick(picks: DataFrame, split: str, as_map: bool, k: int = 5) -> Da
     joined = picks.join(gathered.select(*key, words.alias("words")), key, "left")
     # NULL-safe join keys: a pick's rating is never NULL and its URL never NULL.
     return joined.select(*key, F.coalesce(F.col("words"), empty).alias("words"))
+
+
+def fetch_health(pages: DataFrame) -> DataFrame:
+    """Fetch attempts per UTC day and HTTP status (NULL status: the request timed out)."""
+    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz")))
+    return (pages.select(day.alias("day"), "status")
+                 .groupBy("day", "status").agg(F.count(F.lit(1)).alias("attempts")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, films, reviews, sketches
 from marquee.operators.cast import actor_film_counts as _actor_film_counts
+from marquee.operators.cast import director_film_stats as _director_film_stats
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.plans import loads, questions
 from marquee.plans.tables import FilmTables
@@ -279,6 +280,13 @@ def bottom_review_words_per_source(spark: SparkSession, root: str) -> DataFrame:
     return questions.bottom_review_words(_t(spark, root), PER_SOURCE)
 
 
+def director_film_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-listed catalog director: films, mean pooled rating, total votes."""
+    t = _t(spark, root)
+    stats = films.film_rating_and_votes(t.pooled_view("title", "year", "rating", "votes", "num_raters"))
+    return _director_film_stats(t.catalog_view("title", "year", "director"), stats)
+
+
 # Review pages ----------------------------------------------------------------
 
 def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +294,11 @@ def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     return reviews.page_lookup(t.listing_view("review_url"), t.pages)
 
 
+def review_fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch attempts per day and status of the review page log."""
+    return reviews.fetch_health(read_raw(spark, root, "review_pages"))
+
+
 def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
     return reviews.extract_texts(read_raw(spark, root, "review_pages", spread=True))
 

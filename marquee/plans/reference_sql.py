@@ -458,6 +458,20 @@ LEFT JOIN (SELECT url, fetch_id, fetched_at FROM (
 LEFT JOIN (SELECT url, count(*) AS attempts FROM review_pages GROUP BY url) a
        ON a.url = u.review_url""")
 
+DIRECTOR_FILM_STATS_SQL = _q(f"""
+SELECT director, count(*) AS films,
+       {_mean_tenths(f"sum({_tenths('r.rating')})", 'count(r.rating)', 'half_even')} AS rating,
+       sum(v.votes) AS votes
+FROM (SELECT DISTINCT director[1] AS director, title, year FROM catalog WHERE len(director) > 0) d
+JOIN film_ratings r USING (title, year)
+JOIN film_votes v USING (title, year)
+GROUP BY director""")
+
+REVIEW_FETCH_HEALTH_SQL = """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, status, count(*) AS attempts
+FROM review_pages GROUP BY ALL
+"""
+
 # Query name -> reference SQL, for the jobs whose result SQL can state.
 REFERENCE_SQL = {
     "catalog_load": CATALOG_LOAD_SQL,
@@ -509,6 +523,8 @@ REFERENCE_SQL = {
     "top_film_actors_per_source": TOP_FILM_ACTORS_PER_SOURCE_SQL,
     "director_actor_pairs": DIRECTOR_ACTOR_PAIRS_SQL,
     "review_page_lookup": REVIEW_PAGE_LOOKUP_SQL,
+    "director_film_stats": DIRECTOR_FILM_STATS_SQL,
+    "review_fetch_health": REVIEW_FETCH_HEALTH_SQL,
     "listing_stream_load": LISTING_LOAD_SQL,
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,
 }
