@@ -85,13 +85,18 @@ def extract_texts(pages: DataFrame, tag: str = REVIEW_TAG, cls: str = REVIEW_CLA
                          F.col("x.review_text").alias("review_text"))
 
 
-def chosen_texts(pages: DataFrame) -> DataFrame:
+def chosen_texts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Normalized review text of each URL's chosen fetch: url, fetch_id, fetched_at, review_text.
 
-    Only chosen fetches reach the HTML parser.
+    With ``urls`` (a ``url`` column) only those URLs are kept; the
+    restriction applies to the narrow per-URL choice, so page bodies never
+    pass through a shuffle keyed by URL.  Only chosen fetches reach the HTML
+    parser.
     """
     chosen = (chosen_fetches(pages).where(F.col("fetch_id").isNotNull())
               .select("url", "fetch_id", "fetched_at"))
+    if urls is not None:
+        chosen = chosen.join(urls.select("url"), "url", "left_semi")
     bodies = pages.where(F.col("status") == 200).select("fetch_id", "html")
     picked = chosen.join(bodies, "fetch_id")
     text = review_text(F.col("html")).getField("review_text")

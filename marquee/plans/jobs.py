@@ -305,9 +305,8 @@ def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _listing_texts(t: FilmTables) -> DataFrame:
     """Normalized text of the chosen page of every listing review URL."""
-    urls = t.listing_view("review_url").select(F.col("review_url").alias("url")).distinct()
-    pages = t.pages.join(urls, "url", "left_semi")
-    return reviews.chosen_texts(pages).withColumnRenamed("url", "review_url")
+    urls = t.listing_view("review_url").select(F.col("review_url").alias("url"))
+    return reviews.chosen_texts(t.pages, urls).withColumnRenamed("url", "review_url")
 
 
 def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
