@@ -64,7 +64,7 @@ def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
         ("genre_listing", t.raw_listing),
         ("listing", t.listing_view()),
         ("pooled", t.pooled_view("source")),
-        ("review_pages", t.pages),
+        ("review_pages", t.raw_pages),
         ("reviews", questions.review_corpus(t)),
     ])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning, films
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.schemas import CATALOG_COLUMNS, FILM_KEY, LISTING_COLUMNS
-from marquee.sources.tables import read_raw
+from marquee.sources.tables import read_raw, spread_over_cores
 
 _LISTING_TABLE = {POOLED: "listing", PER_SOURCE: "listing_per_source"}
 
@@ -36,7 +36,7 @@ class FilmTables:
         return cls(
             raw_catalog=read_raw(spark, root, "film_catalog"),
             raw_listing=read_raw(spark, root, "genre_listing"),
-            raw_pages=read_raw(spark, root, "review_pages", spread=True),
+            raw_pages=read_raw(spark, root, "review_pages"),
         )
 
     @cached_property
@@ -102,8 +102,9 @@ class FilmTables:
         rows = self.listing_view(*wanted)
         return films.listing_only(rows, self.catalog_view(*FILM_KEY)).select(*cols)
 
-    @property
+    @cached_property
     def pages(self) -> DataFrame:
+        """The review pages, spread over the cores for the HTML parsing stage."""
         if self.raw_pages is None:
             raise ValueError("no review pages were given")
-        return self.raw_pages
+        return spread_over_cores(self.raw_pages)

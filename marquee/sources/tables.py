@@ -23,17 +23,22 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read one raw table (``film_catalog``, ``genre_listing``, ``review_pages``).
 
-    With ``spread=True`` a scan that yields fewer partitions than the
-    cluster has cores (a small file of one row group) is dealt round-robin
-    over the cores, so that CPU-heavy Python work downstream runs in
-    parallel.  A large table already has at least that many splits and is
-    left as it is.
+    ``spread=True`` applies ``spread_over_cores``.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows round-robin over the cluster's cores when it has fewer splits.
+
+    A small file of one row group is one split, which would run CPU-heavy
+    Python work downstream in a single task.  A large table already has at
+    least as many splits as cores and is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
