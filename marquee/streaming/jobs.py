@@ -8,8 +8,8 @@ writes a stored table:
 * ``load_listing_stream`` cleans snapshots and removes duplicates across
   batches with streaming deduplication on a SHA-256 digest of the cleaned
   row.  Late rows are always taken, so the deduplication state is never
-  expired; it holds one digest per distinct row.  Use the RocksDB state
-  store provider at scale.
+  expired; it holds one digest per distinct row, in the RocksDB state store
+  unless the session names another provider.
 * ``load_review_text_stream`` merges each micro-batch into a per-URL table
   partitioned by a hash bucket of the URL.  Only the buckets a batch touches
   are read and rewritten, and a merge keeps the latest successful fetch, so
@@ -53,7 +53,25 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
-def _run(query: StreamingQuery, trigger_once: bool) -> StreamingQuery:
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query with the RocksDB state store unless the session chose a provider.
+
+    The in-memory default holds all state on the heap; these jobs keep state
+    for every distinct row.  A query records its provider in its checkpoint,
+    so the session setting is restored right after the start.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, _DEFAULT_PROVIDER)
+    if current == _DEFAULT_PROVIDER:
+        spark.conf.set(_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_PROVIDER_KEY, current)
     if trigger_once:
         query.awaitTermination()
     return query
@@ -82,7 +100,7 @@ def load_listing_stream(
              .option("checkpointLocation", store.checkpoint_path(table))
              .option("path", store.path(table)))
     query = query.trigger(availableNow=True) if trigger_once else query
-    return _run(query.start(), trigger_once)
+    return _start(spark, query, trigger_once)
 
 
 _URL_BUCKETS = 64
@@ -139,7 +157,7 @@ def load_review_text_stream(
     query = (raw.writeStream.foreachBatch(_merge_latest(store, table, buckets))
              .option("checkpointLocation", store.checkpoint_path(table)))
     query = query.trigger(availableNow=True) if trigger_once else query
-    return _run(query.start(), trigger_once)
+    return _start(spark, query, trigger_once)
 
 
 def read_review_text_table(store: TableStore, table: str = "review_text_stream") -> DataFrame:
@@ -179,7 +197,7 @@ def update_genre_counts_stream(
     query = (counts.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", store.checkpoint_path(table)))
     query = query.trigger(availableNow=True) if trigger_once else query
-    return _run(query.start(), trigger_once)
+    return _start(spark, query, trigger_once)
 
 
 def genre_counts(catalog: DataFrame, store: TableStore, table: str = "genre_counts_stream") -> DataFrame:
