@@ -184,3 +184,26 @@ def test_dashboard_refresh_answers_every_question(spark, root):
         got = {r["question"]: r["row_count"] for r in jobs.dashboard_refresh(spark, root, mode).collect()}
         assert len(got) == 19
         assert got["top_rated"] == 3 and got["all_films"] == 4
+
+
+def test_mean_of_means_rounds_exact_ties(spark):
+    """Per-film means 8.133.. and 8.166.. average to exactly 8.15, which rounds
+    half-even to 8.2; summing binary floats would give 8.1499.. and 8.1."""
+    from marquee.plans.reference_sql import GENRE_MEAN_RATING_SQL
+    from tests.compare import run_duckdb
+    from tests.fixtures import T0
+
+    # Made-up rows: two films of one genre, three ratings each.
+    catalog = [
+        ("A", "2000", None, "['G']", "8.1", None, None, "[]", "[]", "1", None),
+        ("B", "2000", None, "['G']", "8.2", None, None, "[]", "[]", "1", None),
+    ]
+    listing = [
+        ("A", "2000", None, "1h", "G; ", None, "8.1", "1", "1", URL.format("a"), "genres/G.csv", T0),
+        ("A", "2000", None, "1h", "G; ", None, "8.2", "2", "1", URL.format("a"), "genres/G.csv", T0),
+        ("B", "2000", None, "1h", "G; ", None, "8.2", "1", "1", URL.format("b"), "genres/G.csv", T0),
+        ("B", "2000", None, "1h", "G; ", None, "8.1", "2", "1", URL.format("b"), "genres/G.csv", T0),
+    ]
+    tie_root = write_tables(spark, catalog=catalog, listing=listing, pages=[])
+    assert rows(jobs.genre_mean_rating(spark, tie_root)) == [("G", 8.2)]
+    assert run_duckdb(GENRE_MEAN_RATING_SQL, tie_root)[1] == [("G", 8.2)]
