@@ -49,7 +49,7 @@ def _rated(t: FilmTables, mode: str) -> DataFrame:
     return film_ratings(t, mode).where(F.col("rating").isNotNull()).select(*FILM_KEY, "rating")
 
 
-# Q1, Q2: films of both sources, of either source ----------------------------
+# films of both sources, of either source ----------------------------
 
 def common_films(t: FilmTables) -> DataFrame:
     return films.common_films(t.catalog_view(*FILM_KEY), t.listing_view(*FILM_KEY))
@@ -59,7 +59,7 @@ def all_films(t: FilmTables) -> DataFrame:
     return films.all_films(t.catalog_view(*FILM_KEY), t.listing_view(*FILM_KEY))
 
 
-# Q3, Q4: best and worst rated -----------------------------------------------
+# best and worst rated -----------------------------------------------
 
 def top_rated(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
     return top_k(_rated(t, mode), k, [F.col("rating").desc(), *_by_film()])
@@ -69,7 +69,7 @@ def bottom_rated(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
     return top_k(_rated(t, mode), k, [F.col("rating").asc(), *_by_film()])
 
 
-# Q5: most voted --------------------------------------------------------------
+# most voted --------------------------------------------------------------
 
 def most_voted(t: FilmTables, mode: str = POOLED, with_ties: bool = False) -> DataFrame:
     voted = film_votes(t, mode).where(F.col("votes").isNotNull())
@@ -78,7 +78,7 @@ def most_voted(t: FilmTables, mode: str = POOLED, with_ties: bool = False) -> Da
     return top_k(voted, 1, [F.col("votes").desc(), *_by_film()])
 
 
-# Q6: most reviewed (the same in both readings) -------------------------------
+# most reviewed (the same in both readings) -------------------------------
 
 def most_reviewed(t: FilmTables) -> DataFrame:
     per_film = t.listing_view(*FILM_KEY, "num_reviews").groupBy(*FILM_KEY).agg(F.avg("num_reviews").alias("num_reviews"))
@@ -86,7 +86,7 @@ def most_reviewed(t: FilmTables) -> DataFrame:
                  [F.col("num_reviews").desc(), *_by_film()])
 
 
-# Q7, Q8: films and mean rating per genre ------------------------------------
+# films and mean rating per genre ------------------------------------
 
 def films_per_genre(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
@@ -103,7 +103,7 @@ def genre_mean_rating(t: FilmTables, mode: str = POOLED) -> DataFrame:
                                                t.listing_only_view("genre", "rating"))
 
 
-# Q9, Q10: run length ---------------------------------------------------------
+# run length ---------------------------------------------------------
 
 def mean_runtime(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
@@ -119,7 +119,7 @@ def genre_mean_runtime(t: FilmTables, mode: str = POOLED) -> DataFrame:
         t.listing_view("genre", "run_length", mode=PER_SOURCE))
 
 
-# Q11: rating weighted by log10 of votes -------------------------------------
+# rating weighted by log10 of votes -------------------------------------
 
 def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame:
     check_mode(mode)
@@ -145,7 +145,7 @@ def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame
     return top_k(out, k, order)
 
 
-# Q12-Q14: decades ------------------------------------------------------------
+# decades ------------------------------------------------------------
 
 def _with_decade(df: DataFrame) -> DataFrame:
     return df.withColumn("decade", decade_of(F.col("year")))
@@ -192,7 +192,7 @@ def decade_mean_rating(t: FilmTables, mode: str = POOLED) -> DataFrame:
     return out.orderBy(F.col("rating").desc_nulls_last(), F.col("decade").asc())
 
 
-# Q15-Q17: cast ---------------------------------------------------------------
+# cast ---------------------------------------------------------------
 
 def top_actors(t: FilmTables, k: int = 10) -> DataFrame:
     return cast.top_actors(t.catalog_view("stars"), k)
@@ -210,7 +210,7 @@ def director_actor_pairs(t: FilmTables, k: int = 10) -> DataFrame:
     return cast.director_actor_pairs(t.catalog_view("director", "stars"), k)
 
 
-# Q18, Q19: review words of the best and worst listing films -----------------
+# review words of the best and worst listing films -----------------
 
 def _pick_keys():
     return [F.col("title").asc(), F.col("year").asc(), F.col("review_url").asc()]

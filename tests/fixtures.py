@@ -11,7 +11,7 @@ import tempfile
 from marquee.schemas import RAW_CATALOG, RAW_LISTING, RAW_REVIEW_PAGES
 
 URL = "https://reviews.example/{}"
-T0 = dt.datetime(2026, 2, 1, 12, 0, 0)
+START = dt.datetime(2026, 2, 1, 12, 0, 0)
 
 # Made-up catalog export lines: a repeated row, a title with a comma, an
 # apostrophe inside a double-quoted name, an unrated film and a row whose
@@ -27,11 +27,11 @@ CATALOG = [
 # Made-up listing snapshots: two snapshots of Alpha, a whole-hour length, and
 # the same Delta snapshot once as '6' and once as '6.0'.
 LISTING = [
-    ("Alpha", "1994", "R", "2h 10min", "Drama; Crime; ", "1 May 1994 (USA)", "8.6", "2000", "10", URL.format("alpha"), "genres/Drama.csv", T0),
-    ("Alpha", "1994", "R", "2h 10min", "Drama; ", "1 May 1994 (USA)", "8.6", "2003", "13", URL.format("alpha"), "genres/Drama.csv", T0 + dt.timedelta(days=3)),
-    ("Beta, Inc.", "1999", "PG", "2h", "Drama; ", "1999 (USA)", "8.3", "90", "11", URL.format("beta"), "genres/Drama.csv", T0),
-    ("Delta", "2005", "Null", "1h 30min", "Western; Drama; ", "June 2005 (UK)", "6", "10000", "5", URL.format("delta"), "genres/Western.csv", T0),
-    ("Delta", "2005", "Null", "1h 30min", "Western; Drama; ", "June 2005 (UK)", "6.0", "10000", "5", URL.format("delta"), "genres/Drama.csv", T0),
+    ("Alpha", "1994", "R", "2h 10min", "Drama; Crime; ", "1 May 1994 (USA)", "8.6", "2000", "10", URL.format("alpha"), "genres/Drama.csv", START),
+    ("Alpha", "1994", "R", "2h 10min", "Drama; ", "1 May 1994 (USA)", "8.6", "2003", "13", URL.format("alpha"), "genres/Drama.csv", START + dt.timedelta(days=3)),
+    ("Beta, Inc.", "1999", "PG", "2h", "Drama; ", "1999 (USA)", "8.3", "90", "11", URL.format("beta"), "genres/Drama.csv", START),
+    ("Delta", "2005", "Null", "1h 30min", "Western; Drama; ", "June 2005 (UK)", "6", "10000", "5", URL.format("delta"), "genres/Western.csv", START),
+    ("Delta", "2005", "Null", "1h 30min", "Western; Drama; ", "June 2005 (UK)", "6.0", "10000", "5", URL.format("delta"), "genres/Drama.csv", START),
 ]
 
 # A made-up review page: an ad, two review divs, a line break inside a
@@ -41,10 +41,10 @@ PAGE = ('<div class="ad">skip</div><div class="text show-more__control"> The plo
         "It's R&amp;B - great</div>")
 
 PAGES = [
-    (1, URL.format("alpha"), 503, T0, "<html>busy</html>"),
-    (2, URL.format("alpha"), 200, T0 + dt.timedelta(hours=1), PAGE),
-    (3, URL.format("beta"), 404, T0, "<html>gone</html>"),
-    (4, URL.format("delta"), None, T0, None),
+    (1, URL.format("alpha"), 503, START, "<html>busy</html>"),
+    (2, URL.format("alpha"), 200, START + dt.timedelta(hours=1), PAGE),
+    (3, URL.format("beta"), 404, START, "<html>gone</html>"),
+    (4, URL.format("delta"), None, START, None),
 ]
 
 

@@ -191,7 +191,7 @@ def test_mean_of_means_rounds_exact_ties(spark):
     half-even to 8.2; summing binary floats would give 8.1499.. and 8.1."""
     from marquee.plans.reference_sql import GENRE_MEAN_RATING_SQL
     from tests.compare import run_duckdb
-    from tests.fixtures import T0
+    from tests.fixtures import START
 
     # Made-up rows: two films of one genre, three ratings each.
     catalog = [
@@ -199,10 +199,10 @@ def test_mean_of_means_rounds_exact_ties(spark):
         ("B", "2000", None, "['G']", "8.2", None, None, "[]", "[]", "1", None),
     ]
     listing = [
-        ("A", "2000", None, "1h", "G; ", None, "8.1", "1", "1", URL.format("a"), "genres/G.csv", T0),
-        ("A", "2000", None, "1h", "G; ", None, "8.2", "2", "1", URL.format("a"), "genres/G.csv", T0),
-        ("B", "2000", None, "1h", "G; ", None, "8.2", "1", "1", URL.format("b"), "genres/G.csv", T0),
-        ("B", "2000", None, "1h", "G; ", None, "8.1", "2", "1", URL.format("b"), "genres/G.csv", T0),
+        ("A", "2000", None, "1h", "G; ", None, "8.1", "1", "1", URL.format("a"), "genres/G.csv", START),
+        ("A", "2000", None, "1h", "G; ", None, "8.2", "2", "1", URL.format("a"), "genres/G.csv", START),
+        ("B", "2000", None, "1h", "G; ", None, "8.2", "1", "1", URL.format("b"), "genres/G.csv", START),
+        ("B", "2000", None, "1h", "G; ", None, "8.1", "2", "1", URL.format("b"), "genres/G.csv", START),
     ]
     tie_root = write_tables(spark, catalog=catalog, listing=listing, pages=[])
     assert rows(jobs.genre_mean_rating(spark, tie_root)) == [("G", 8.2)]

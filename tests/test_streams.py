@@ -16,7 +16,7 @@ from marquee.operators.genres import films_per_genre
 from marquee.schemas import RAW_CATALOG, RAW_LISTING, RAW_REVIEW_PAGES
 from marquee.sources.store import TableStore
 from marquee.streaming import jobs as streams
-from tests.fixtures import CATALOG, LISTING, PAGE, T0, URL
+from tests.fixtures import CATALOG, LISTING, PAGE, START, URL
 
 
 def _drop(spark, rows, schema, folder, name):
@@ -38,7 +38,7 @@ def _rows(df):
 def test_listing_stream_equals_batch_load_after_restarts(spark):
     source = tempfile.mkdtemp(prefix="marquee-src-")
     store = _scratch_store(spark)
-    late = LISTING[0][:-1] + (T0 - dt.timedelta(days=20),)   # arrives long after its time
+    late = LISTING[0][:-1] + (START - dt.timedelta(days=20),)   # arrives long after its time
     batches = [LISTING[:2], LISTING[2:] + [LISTING[0]], [late, LISTING[3]]]
     for i, batch in enumerate(batches):
         _drop(spark, batch, RAW_LISTING, source, f"part{i}")
@@ -56,13 +56,13 @@ def test_review_text_stream_keeps_latest_success(spark):
     source = tempfile.mkdtemp(prefix="marquee-src-")
     store = _scratch_store(spark)
     a, b = URL.format("a"), URL.format("b")
-    first = [(1, a, 200, T0, '<div class="text show-more__control">Old.</div>'),
-             (2, b, 500, T0, "err")]
-    second = [(3, a, 200, T0 + dt.timedelta(days=2), PAGE),
-              (4, b, 200, T0 + dt.timedelta(days=1), '<div class="text show-more__control">B!</div>')]
+    first = [(1, a, 200, START, '<div class="text show-more__control">Old.</div>'),
+             (2, b, 500, START, "err")]
+    second = [(3, a, 200, START + dt.timedelta(days=2), PAGE),
+              (4, b, 200, START + dt.timedelta(days=1), '<div class="text show-more__control">B!</div>')]
     # The older success of a arrives after the newer one.
-    third = [(5, a, 200, T0 + dt.timedelta(days=1), '<div class="text show-more__control">Mid</div>'),
-             (6, b, 429, T0 + dt.timedelta(days=3), None)]
+    third = [(5, a, 200, START + dt.timedelta(days=1), '<div class="text show-more__control">Mid</div>'),
+             (6, b, 429, START + dt.timedelta(days=3), None)]
     for i, batch in enumerate([first, second, third]):
         _drop(spark, batch, RAW_REVIEW_PAGES, source, f"part{i}")
         streams.load_review_text_stream(spark, source, store, max_files=1, buckets=4)
