@@ -1,6 +1,7 @@
 """Run one job and write its result.
 
-    spark-submit -m marquee JOB INPUT_FOLDER OUTPUT_FOLDER [--format parquet|csv|json]
+    spark-submit --py-files marquee.zip marquee/__main__.py JOB INPUT_FOLDER OUTPUT_FOLDER
+        [--format parquet|csv|json]
     python -m marquee --list
 
 INPUT_FOLDER holds film_catalog.parquet, genre_listing.parquet and
