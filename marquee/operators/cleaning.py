@@ -9,7 +9,6 @@ before the shuffle, so repeated deliveries of a hot film collapse locally.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,14 +107,10 @@ def row_digest(rows: DataFrame) -> list[Column]:
     of NULL columns and the sizes of arrays are hashed as well: rows that
     differ in any column differ in their digest except by chance.
     """
-    names = rows.columns
-    null_mask = reduce(
-        lambda a, b: a + b,
-        [F.when(F.col(n).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
-         for i, n in enumerate(names)],
-    )
-    sizes = [F.size(f.name) for f in rows.schema.fields if isinstance(f.dataType, T.ArrayType)]
-    parts = [*(F.col(n) for n in names), null_mask, *sizes]
+    fields = rows.schema.fields
+    nulls = F.array(*[F.col(f.name).isNull() for f in fields])
+    sizes = [F.size(f.name) for f in fields if isinstance(f.dataType, T.ArrayType)]
+    parts = [*(F.col(f.name) for f in fields), nulls, *sizes]
     return [F.xxhash64(*parts).alias("_row_a"), F.hash(*parts).alias("_row_b")]
 
 
