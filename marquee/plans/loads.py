@@ -73,15 +73,10 @@ def load_reviews(
 
 def stored_tables(store: TableStore, spark: SparkSession, root: str) -> FilmTables:
     """``FilmTables`` over the stored clean tables (raw pages for the review questions)."""
-    t = FilmTables(
-        raw_catalog=read_raw(spark, root, "film_catalog"),
-        raw_listing=read_raw(spark, root, "genre_listing"),
-        raw_pages=read_raw(spark, root, "review_pages"),
-    )
-    t.stored = {name: store.read(name)
-                for name in ("catalog", "listing", "listing_per_source", "pooled")
-                if store.exists(name)}
-    return t
+    stored = {name: store.read(name)
+              for name in ("catalog", "listing", "listing_per_source", "pooled")
+              if store.exists(name)}
+    return FilmTables(spark=spark, root=root, stored=stored)
 
 
 def row_counts(pairs: list[tuple[str, DataFrame]]) -> DataFrame:

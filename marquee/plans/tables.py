@@ -9,7 +9,6 @@ caller that answers many questions can store the cleaned tables once
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +22,54 @@ from marquee.sources.tables import read_raw, spread_over_cores
 _LISTING_TABLE = {POOLED: "listing", PER_SOURCE: "listing_per_source"}
 
 
-@dataclass
 class FilmTables:
-    raw_catalog: DataFrame
-    raw_listing: DataFrame
-    raw_pages: DataFrame | None = None
-    stored: dict[str, DataFrame] = field(default_factory=dict)
+    """Raw inputs, given as DataFrames or read on first use from a folder.
+
+    Reading a table lists its files, which is slow for a large table on
+    object storage, so a table a question never touches is never read.
+    """
+
+    def __init__(
+        self,
+        raw_catalog: DataFrame | None = None,
+        raw_listing: DataFrame | None = None,
+        raw_pages: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        root: str | None = None,
+        stored: dict[str, DataFrame] | None = None,
+    ):
+        self._given = {"film_catalog": raw_catalog, "genre_listing": raw_listing,
+                       "review_pages": raw_pages}
+        self._spark = spark
+        self._root = root
+        self.stored = dict(stored or {})
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str) -> "FilmTables":
-        """Raw tables read from the Parquet files in ``root``."""
-        return cls(
-            raw_catalog=read_raw(spark, root, "film_catalog"),
-            raw_listing=read_raw(spark, root, "genre_listing"),
-            raw_pages=read_raw(spark, root, "review_pages"),
-        )
+        """Raw tables read, when first needed, from the Parquet files in ``root``."""
+        return cls(spark=spark, root=root)
+
+    def _raw(self, name: str) -> DataFrame:
+        df = self._given[name]
+        if df is None:
+            if self._root is None:
+                raise ValueError(f"no {name} table was given")
+            df = read_raw(self._spark, self._root, name)
+            self._given[name] = df
+        return df
+
+    @property
+    def raw_catalog(self) -> DataFrame:
+        return self._raw("film_catalog")
+
+    @property
+    def raw_listing(self) -> DataFrame:
+        return self._raw("genre_listing")
+
+    @property
+    def raw_pages(self) -> DataFrame:
+        return self._raw("review_pages")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -105,6 +137,4 @@ class FilmTables:
     @cached_property
     def pages(self) -> DataFrame:
         """The review pages, spread over the cores for the HTML parsing stage."""
-        if self.raw_pages is None:
-            raise ValueError("no review pages were given")
         return spread_over_cores(self.raw_pages)
