@@ -185,7 +185,9 @@ def update_genre_counts_stream(
     """
     raw = read_stream(spark, source, RAW_LISTING, max_files)
     pairs = cleaning.listing_rows(raw).select(*FILM_KEY, F.explode("genre").alias("genre"))
-    fixed = catalog_genre_pairs(catalog)
+    # The fixed side is joined to every micro-batch: store its pairs once per
+    # start so that each batch scans Parquet instead of re-cleaning the catalog.
+    fixed = store.overwrite(catalog_genre_pairs(catalog), f"{table}_catalog_pairs")
     new_pairs = (pairs.join(fixed, [*FILM_KEY, "genre"], "left_anti")
                       .dropDuplicates([*FILM_KEY, "genre"]))
     counts = new_pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("film_count"))
@@ -202,7 +204,9 @@ def update_genre_counts_stream(
 
 def genre_counts(catalog: DataFrame, store: TableStore, table: str = "genre_counts_stream") -> DataFrame:
     """Distinct films per genre: the catalog's pairs plus the streamed listing-only pairs."""
-    fixed = catalog_genre_pairs(catalog).groupBy("genre").agg(F.count(F.lit(1)).alias("c"))
+    pairs_table = f"{table}_catalog_pairs"
+    pairs = store.read(pairs_table) if store.exists(pairs_table) else catalog_genre_pairs(catalog)
+    fixed = pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("c"))
     if store.exists(table):
         streamed = store.read(table).withColumnRenamed("film_count", "s")
         joined = fixed.join(streamed, "genre", "full_outer")
