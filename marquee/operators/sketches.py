@@ -44,17 +44,20 @@ def _film_hash():
 
 
 def films_per_genre_estimate(pooled_rows: DataFrame, lg_nom_entries: int = GENRE_SKETCH_LG) -> DataFrame:
-    """Estimated distinct films per genre (exact genres, estimated counts)."""
+    """Estimated distinct films per genre (exact genres, estimated counts).
+
+    Repeated rows do not change a sketch, so ``pooled_rows`` may keep them.
+    """
     occ = pooled_rows.select(_film_hash().alias("film"), F.explode("genre").alias("genre"))
     agg = occ.groupBy("genre").agg(F.theta_sketch_agg("film", lg_nom_entries).alias("sketch"))
     return agg.select("genre", F.theta_sketch_estimate("sketch").cast("bigint").alias("film_count"))
 
 
-def film_count_estimate(
-    catalog: DataFrame, listing: DataFrame, lg_nom_entries: int = TOTAL_SKETCH_LG
-) -> DataFrame:
-    """Estimated number of distinct films over both sources, as one row."""
-    keys = catalog.select(*FILM_KEY).unionByName(listing.select(*FILM_KEY))
+def film_count_estimate(keys: DataFrame, lg_nom_entries: int = TOTAL_SKETCH_LG) -> DataFrame:
+    """Estimated number of distinct (title, year) films among ``keys``, as one row.
+
+    Repeated keys do not change a sketch, so rows need no deduplication.
+    """
     agg = keys.agg(F.theta_sketch_agg(_film_hash(), lg_nom_entries).alias("sketch"))
     return agg.select(F.theta_sketch_estimate("sketch").cast("bigint").alias("film_count"))
 

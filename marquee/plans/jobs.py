@@ -328,12 +328,11 @@ def corpus_word_frequency(spark: SparkSession, root: str) -> DataFrame:
 # Estimates -------------------------------------------------------------------
 
 def approx_films_per_genre(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.films_per_genre_estimate(_t(spark, root).pooled_view("title", "year", "genre"))
+    return sketches.films_per_genre_estimate(_t(spark, root).rows_with_repeats("title", "year", "genre"))
 
 
 def approx_all_films_count(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sketches.film_count_estimate(t.catalog_view("title", "year"), t.listing_view("title", "year"))
+    return sketches.film_count_estimate(_t(spark, root).rows_with_repeats("title", "year"))
 
 
 def approx_corpus_top_words(spark: SparkSession, root: str) -> DataFrame:

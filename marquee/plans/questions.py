@@ -40,7 +40,10 @@ def film_ratings(t: FilmTables, mode: str = POOLED) -> DataFrame:
 def film_votes(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return films.film_votes(t.pooled_view("title", "year", "votes", "num_raters"))
+        # A per-film maximum ignores repeated rows.
+        rows = t.catalog_with_repeats("title", "year", "votes").unionByName(
+            t.listing_with_repeats("title", "year", "num_raters"), allowMissingColumns=True)
+        return films.film_votes(rows)
     return films.film_votes_per_source(t.catalog_view("title", "year", "votes"),
                                        t.listing_view("title", "year", "num_raters"))
 
@@ -52,11 +55,12 @@ def _rated(t: FilmTables, mode: str) -> DataFrame:
 # films of both sources, of either source ----------------------------
 
 def common_films(t: FilmTables) -> DataFrame:
-    return films.common_films(t.catalog_view(*FILM_KEY), t.listing_view(*FILM_KEY))
+    # Presence ignores repeated rows, so no deduplication is needed first.
+    return films.common_films(t.catalog_with_repeats(*FILM_KEY), t.listing_with_repeats(*FILM_KEY))
 
 
 def all_films(t: FilmTables) -> DataFrame:
-    return films.all_films(t.catalog_view(*FILM_KEY), t.listing_view(*FILM_KEY))
+    return films.all_films(t.catalog_with_repeats(*FILM_KEY), t.listing_with_repeats(*FILM_KEY))
 
 
 # best and worst rated -----------------------------------------------
@@ -91,7 +95,8 @@ def most_reviewed(t: FilmTables) -> DataFrame:
 def films_per_genre(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
-        return genres.films_per_genre(t.pooled_view("title", "year", "genre"))
+        # Distinct (film, genre) pairs ignore repeated rows.
+        return genres.films_per_genre(t.rows_with_repeats("title", "year", "genre"))
     return genres.films_per_genre_per_source(t.catalog_view("genre"), t.listing_only_view("genre"))
 
 

@@ -128,6 +128,22 @@ class FilmTables:
             "source", F.lit("listing"))
         return cat.unionByName(lst, allowMissingColumns=True).select(*cols)
 
+    def catalog_with_repeats(self, *cols: str) -> DataFrame:
+        """Columns of every clean catalog row, repeated rows kept."""
+        return cleaning.catalog_rows(self.raw_catalog).select(*cols)
+
+    def listing_with_repeats(self, *cols: str) -> DataFrame:
+        """Columns of every clean listing row, repeated rows kept."""
+        return cleaning.listing_rows(self.raw_listing).select(*cols)
+
+    def rows_with_repeats(self, *cols: str) -> DataFrame:
+        """Columns of every clean catalog and listing row, repeated rows kept.
+
+        For set-like results (distinct keys, sketches) where removing
+        repeats first would only add a shuffle.
+        """
+        return self.catalog_with_repeats(*cols).unionByName(self.listing_with_repeats(*cols))
+
     def listing_only_view(self, *cols: str) -> DataFrame:
         """Columns of the listing rows whose film the catalog does not hold."""
         wanted = list(dict.fromkeys([*FILM_KEY, *cols]))
