@@ -291,7 +291,7 @@ def director_film_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return reviews.page_lookup(t.listing_view("review_url"), t.pages)
+    return reviews.page_lookup(t.listing_with_repeats("review_url"), t.pages)
 
 
 def review_fetch_health(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +305,7 @@ def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _listing_texts(t: FilmTables) -> DataFrame:
     """Normalized text of the chosen page of every listing review URL."""
-    urls = t.listing_view("review_url").select(F.col("review_url").alias("url"))
+    urls = t.listing_with_repeats("review_url").select(F.col("review_url").alias("url"))
     return reviews.chosen_texts(t.pages, urls).withColumnRenamed("url", "review_url")
 
 

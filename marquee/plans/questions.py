@@ -222,7 +222,9 @@ def _pick_keys():
 
 
 def review_corpus(t: FilmTables, k: int = 10) -> DataFrame:
-    return reviews.review_corpus(t.listing_view("title", "year", "rating", "review_url"), t.pages, k)
+    # The picks are distinct (title, year, rating, review_url): repeats do not matter.
+    rows = t.listing_with_repeats("title", "year", "rating", "review_url")
+    return reviews.review_corpus(rows, t.pages, k)
 
 
 def _review_words(t: FilmTables, mode: str, best: bool, k: int) -> DataFrame:
