@@ -94,6 +94,10 @@ def dashboard_refresh(spark: SparkSession, root: str, mode: str = POOLED) -> Dat
     store = TableStore.for_inputs(spark, root)
     loads.full_reload(spark, root, store)
     t = loads.stored_tables(store, spark, root)
+    # Per-film ratings and votes feed several answers: store them once.
+    for name, build in (("film_ratings", questions.film_ratings), ("film_votes", questions.film_votes)):
+        key = f"{name}_{mode}"
+        t.stored[key] = store.overwrite(build(t, mode), key)
     counted = []
     for name in questions.QUESTIONS:
         answer = store.overwrite(questions.answer(name, t, mode), f"answers_{mode}/{name}")

@@ -31,6 +31,8 @@ def _by_film():
 
 def film_ratings(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
+    if f"film_ratings_{mode}" in t.stored:
+        return t.stored[f"film_ratings_{mode}"]
     if mode == POOLED:
         return films.film_ratings(t.pooled_view("title", "year", "rating"))
     return films.film_ratings_per_source(t.catalog_view("title", "year", "rating"),
@@ -39,6 +41,8 @@ def film_ratings(t: FilmTables, mode: str = POOLED) -> DataFrame:
 
 def film_votes(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
+    if f"film_votes_{mode}" in t.stored:
+        return t.stored[f"film_votes_{mode}"]
     if mode == POOLED:
         # A per-film maximum ignores repeated rows.
         rows = t.catalog_with_repeats("title", "year", "votes").unionByName(

@@ -207,3 +207,14 @@ def test_mean_of_means_rounds_exact_ties(spark):
     tie_root = write_tables(spark, catalog=catalog, listing=listing, pages=[])
     assert rows(jobs.genre_mean_rating(spark, tie_root)) == [("G", 8.2)]
     assert run_duckdb(GENRE_MEAN_RATING_SQL, tie_root)[1] == [("G", 8.2)]
+
+
+def test_dashboard_answers_equal_the_jobs(spark, root):
+    from marquee.sources.store import TableStore
+
+    jobs.dashboard_refresh(spark, root, "per_source")
+    store = TableStore.for_inputs(spark, root)
+    for name in ("top_rated", "decade_mean_rating", "weighted_rating", "genre_mean_rating"):
+        direct = getattr(jobs, f"{name}_per_source")(spark, root)
+        stored = store.read(f"answers_per_source/{name}")
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
