@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.sketches import frequent_words
@@ -54,7 +55,9 @@ def test_frequent_words_bounds_with_pruning(spark):
     assert [w for w, _ in got[:3]] == ["alpha", "beta", "gamma"]
 
 
-def test_corpus_top_words_bounds(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_corpus_top_words_bounds(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     exact = {r["word"]: r["word_count"] for r in jobs.corpus_word_frequency(spark, small_dir).collect()}
     got = [tuple(r) for r in jobs.approx_corpus_top_words(spark, small_dir).collect()]
     assert len(got) == min(100, len(exact))

@@ -102,8 +102,10 @@ def _brute_force_counts(text: str) -> dict[str, tuple[int, int]]:
     return {w: (c, first[w]) for w, c in counts.items()}
 
 
-def test_word_counts_match_brute_force(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_word_counts_match_brute_force(spark, request, folder):
     """review_word_counts against a plain Python count of each chosen page."""
+    small_dir = request.getfixturevalue(folder)
     got = {}
     for r in jobs.review_word_counts(spark, small_dir).collect():
         got.setdefault(r["review_url"], {})[r["word"]] = (r["word_count"], r["first_pos"])
@@ -118,6 +120,8 @@ def test_word_counts_match_brute_force(spark, small_dir):
                 best[p["url"]] = (key, p["html"])
     expected = {}
     for url, (_, html) in best.items():
+        if html is None:
+            continue
         counts = _brute_force_counts(" ".join(extract_pieces(html)))
         if counts:
             expected[url] = counts
