@@ -82,3 +82,14 @@ def test_genre_count_stream_equals_batch_counts(spark):
     expected = films_per_genre(cleaning.pooled(catalog, listing))
     got = streams.genre_counts(catalog, store)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_review_text_stream_equals_batch_choice(spark, odd_dir):
+    from marquee.operators.reviews import chosen_texts
+    from marquee.sources.tables import read_raw, table_path
+
+    store = _scratch_store(spark)
+    streams.load_review_text_stream(spark, table_path(odd_dir, "review_pages"), store)
+    got = streams.read_review_text_table(store)
+    expected = chosen_texts(read_raw(spark, odd_dir, "review_pages"))
+    assert _rows(got) == _rows(expected.select("url", "fetch_id", "fetched_at", "review_text"))
