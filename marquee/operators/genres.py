@@ -33,16 +33,24 @@ def films_per_genre(pooled_rows: DataFrame) -> DataFrame:
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("film_count"))
 
 
-def films_per_genre_per_source(catalog: DataFrame, listing_only_rows: DataFrame) -> DataFrame:
+def films_per_genre_per_source(
+    catalog: DataFrame, listing: DataFrame, catalog_films: DataFrame
+) -> DataFrame:
     """Catalog rows plus listing-only rows holding each genre the catalog knows.
 
     Rows, not films: each row counts once per distinct genre of its array.
+    ``listing`` rows are counted per (film, genre) before they meet
+    ``catalog_films`` (the catalog's film keys) in an anti join, so a film
+    with very many snapshots reaches the join as one row per genre.
     """
-    def genres_of(rows: DataFrame) -> DataFrame:
-        return rows.select(F.explode(F.array_distinct("genre")).alias("genre"))
-
-    counts = (genres_of(catalog).unionByName(genres_of(listing_only_rows))
-              .groupBy("genre").agg(F.count(F.lit(1)).alias("film_count")))
+    cat = (catalog.select(F.explode(F.array_distinct("genre")).alias("genre"))
+                  .groupBy("genre").agg(F.count(F.lit(1)).alias("n")))
+    per_film = (listing.select(*FILM_KEY, F.explode(F.array_distinct("genre")).alias("genre"))
+                       .groupBy(*FILM_KEY, "genre").agg(F.count(F.lit(1)).alias("n")))
+    lst = (per_film.join(catalog_films, FILM_KEY, "left_anti")
+                   .groupBy("genre").agg(F.sum("n").alias("n")))
+    counts = (cat.unionByName(lst).groupBy("genre")
+                 .agg(F.sum("n").cast("bigint").alias("film_count")))
     known = catalog.select(F.explode("genre").alias("genre")).distinct()
     return counts.join(known, "genre", "left_semi")
 
@@ -64,18 +72,25 @@ def genre_mean_rating(pooled_rows: DataFrame) -> DataFrame:
     return per_genre.select("genre", finish(F.col("ms"), F.col("mn")).alias("rating"))
 
 
-def genre_mean_rating_per_source(catalog: DataFrame, listing_only_rows: DataFrame) -> DataFrame:
+def genre_mean_rating_per_source(
+    catalog: DataFrame, listing: DataFrame, catalog_films: DataFrame
+) -> DataFrame:
     """Mean rating and occurrence count per genre over catalog and listing-only rows.
 
     Each element of a row's genre array is one occurrence with the row's
     rating; the mean skips NULL ratings and is rounded half-up, the count
-    includes unrated occurrences.
+    includes unrated occurrences.  Listing occurrences are summed per
+    (film, genre) before the anti join with ``catalog_films``.
     """
-    rows = catalog.select("genre", "rating").unionByName(listing_only_rows.select("genre", "rating"))
-    occ = rows.select(F.explode("genre").alias("genre"), tenths(F.col("rating")).alias("t"))
-    agg = occ.groupBy("genre").agg(
-        F.sum("t").alias("s"), F.count("t").alias("n"), F.count(F.lit(1)).alias("film_count")
-    )
+    def occurrences(rows: DataFrame, *key: str) -> DataFrame:
+        occ = rows.select(*key, F.explode("genre").alias("genre"), tenths(F.col("rating")).alias("t"))
+        return occ.groupBy(*key, "genre").agg(
+            F.sum("t").alias("s"), F.count("t").alias("n"), F.count(F.lit(1)).alias("c"))
+
+    listed = occurrences(listing, *FILM_KEY).join(catalog_films, FILM_KEY, "left_anti")
+    both = occurrences(catalog).unionByName(listed.drop(*FILM_KEY))
+    agg = both.groupBy("genre").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.sum("c").cast("bigint").alias("film_count"))
     return agg.select(
         "genre", mean_tenths(F.col("s"), F.col("n"), HALF_UP).alias("rating"), "film_count"
     )

@@ -52,6 +52,11 @@ def film_votes(t: FilmTables, mode: str = POOLED) -> DataFrame:
                                        t.listing_view("title", "year", "num_raters"))
 
 
+def _catalog_films(t: FilmTables) -> DataFrame:
+    """The catalog's distinct film keys."""
+    return t.catalog_with_repeats(*FILM_KEY).distinct()
+
+
 def _rated(t: FilmTables, mode: str) -> DataFrame:
     return film_ratings(t, mode).where(F.col("rating").isNotNull()).select(*FILM_KEY, "rating")
 
@@ -101,15 +106,17 @@ def films_per_genre(t: FilmTables, mode: str = POOLED) -> DataFrame:
     if mode == POOLED:
         # Distinct (film, genre) pairs ignore repeated rows.
         return genres.films_per_genre(t.rows_with_repeats("title", "year", "genre"))
-    return genres.films_per_genre_per_source(t.catalog_view("genre"), t.listing_only_view("genre"))
+    return genres.films_per_genre_per_source(
+        t.catalog_view("genre"), t.listing_view("title", "year", "genre"), _catalog_films(t))
 
 
 def genre_mean_rating(t: FilmTables, mode: str = POOLED) -> DataFrame:
     check_mode(mode)
     if mode == POOLED:
         return genres.genre_mean_rating(t.pooled_view("title", "year", "genre", "rating"))
-    return genres.genre_mean_rating_per_source(t.catalog_view("genre", "rating"),
-                                               t.listing_only_view("genre", "rating"))
+    return genres.genre_mean_rating_per_source(
+        t.catalog_view("genre", "rating"), t.listing_view("title", "year", "genre", "rating"),
+        _catalog_films(t))
 
 
 # run length ---------------------------------------------------------

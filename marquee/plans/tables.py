@@ -144,12 +144,6 @@ class FilmTables:
         """
         return self.catalog_with_repeats(*cols).unionByName(self.listing_with_repeats(*cols))
 
-    def listing_only_view(self, *cols: str) -> DataFrame:
-        """Columns of the listing rows whose film the catalog does not hold."""
-        wanted = list(dict.fromkeys([*FILM_KEY, *cols]))
-        rows = self.listing_view(*wanted)
-        return films.listing_only(rows, self.catalog_view(*FILM_KEY)).select(*cols)
-
     @cached_property
     def pages(self) -> DataFrame:
         """The review pages, spread over the cores for the HTML parsing stage."""
