@@ -129,11 +129,15 @@ class FilmTables:
         return cat.unionByName(lst, allowMissingColumns=True).select(*cols)
 
     def catalog_with_repeats(self, *cols: str) -> DataFrame:
-        """Columns of every clean catalog row, repeated rows kept."""
+        """Columns of every clean catalog row, repeated rows kept (or of the stored copy)."""
+        if "catalog" in self.stored:
+            return self.stored["catalog"].select(*cols)
         return cleaning.catalog_rows(self.raw_catalog).select(*cols)
 
     def listing_with_repeats(self, *cols: str) -> DataFrame:
-        """Columns of every clean listing row, repeated rows kept."""
+        """Columns of every clean listing row, repeated rows kept (or of the stored copy)."""
+        if "listing" in self.stored:
+            return self.stored["listing"].select(*cols)
         return cleaning.listing_rows(self.raw_listing).select(*cols)
 
     def rows_with_repeats(self, *cols: str) -> DataFrame:
