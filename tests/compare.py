@@ -29,9 +29,8 @@ def _norm(value):
             return "NaN"
         return round(value, 9)
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+        # Spark returns naive local times, DuckDB aware ones: compare instants in UTC.
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
