@@ -19,6 +19,7 @@ from marquee.functions.exact import (
     mean_tenths,
     tenths,
 )
+from marquee.functions.parse import decade_of
 from marquee.schemas import FILM_KEY
 
 
@@ -33,6 +34,17 @@ def films_per_genre(pooled_rows: DataFrame) -> DataFrame:
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("film_count"))
 
 
+def films_per_decade_genre(rows: DataFrame) -> DataFrame:
+    """Distinct films per (decade, genre), a film's genres taken from all its rows.
+
+    Repeated rows do not matter: the film-genre pairs are made distinct first,
+    partly on every map task.
+    """
+    pairs = rows.select(*FILM_KEY, F.explode("genre").alias("genre")).distinct()
+    return (pairs.groupBy(decade_of(F.col("year")).alias("decade"), "genre")
+                 .agg(F.count(F.lit(1)).alias("film_count")))
+
+
 def films_per_genre_per_source(
     catalog: DataFrame, listing: DataFrame, catalog_films: DataFrame
 ) -> DataFrame:

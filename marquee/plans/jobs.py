@@ -15,6 +15,7 @@ from marquee.operators import cleaning, films, reviews, sketches
 from marquee.operators.cast import actor_film_counts as _actor_film_counts
 from marquee.operators.cast import director_film_stats as _director_film_stats
 from marquee.operators.cleaning import PER_SOURCE, POOLED
+from marquee.operators.genres import films_per_decade_genre
 from marquee.plans import loads, questions
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_COLUMNS, LISTING_COLUMNS
@@ -284,6 +285,11 @@ def bottom_review_words_per_source(spark: SparkSession, root: str) -> DataFrame:
     return questions.bottom_review_words(_t(spark, root), PER_SOURCE)
 
 
+def genre_decade_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct films of both sources per decade and genre."""
+    return films_per_decade_genre(_t(spark, root).rows_with_repeats("title", "year", "genre"))
+
+
 def director_film_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per first-listed catalog director: films, mean pooled rating, total votes."""
     t = _t(spark, root)

@@ -467,6 +467,11 @@ JOIN film_ratings r USING (title, year)
 JOIN film_votes v USING (title, year)
 GROUP BY director""")
 
+GENRE_DECADE_COUNTS_SQL = _q("""
+SELECT CAST(year - (year % 10 + 10) % 10 AS INTEGER) AS decade, genre, count(*) AS film_count
+FROM (SELECT DISTINCT title, year, unnest(genre) AS genre FROM pooled) g
+GROUP BY 1, 2""")
+
 REVIEW_FETCH_HEALTH_SQL = """
 SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, status, count(*) AS attempts
 FROM review_pages GROUP BY ALL
@@ -524,6 +529,7 @@ REFERENCE_SQL = {
     "director_actor_pairs": DIRECTOR_ACTOR_PAIRS_SQL,
     "review_page_lookup": REVIEW_PAGE_LOOKUP_SQL,
     "director_film_stats": DIRECTOR_FILM_STATS_SQL,
+    "genre_decade_counts": GENRE_DECADE_COUNTS_SQL,
     "review_fetch_health": REVIEW_FETCH_HEALTH_SQL,
     "listing_stream_load": LISTING_LOAD_SQL,
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,
