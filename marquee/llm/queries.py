@@ -5,10 +5,13 @@ Each function takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import lengths, packing, sharding
+from marquee.llm import language_model, lengths, packing, quality, sharding, toxicity
+from marquee.llm.labelled import labelled_sample
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +39,39 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens kept at every context limit that some document's length sets."""
     return lengths.context_limits(lengths.length_histogram(_documents(spark, folder)))
+
+
+def _remainder(folds: int) -> Column:
+    """The document's fold, from the checksum of its id as text; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = _documents(spark, folder)
+    held_out = _remainder(10) == 0
+    model = language_model.train(docs.filter(~held_out))
+    scored = language_model.score(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def _scored(spark: SparkSession, folder: str, kind: ModuleType, target: str, threshold: float, sample: int) -> DataFrame:
+    """Scores of a classifier that learns from three quarters of the labelled documents."""
+    docs = _documents(spark, folder)
+    held_out = _remainder(4) == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    model = kind.train(labelled_sample(docs, labels, target, sample))
+    scored = kind.score(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; learns from at most 8000 labelled documents."""
+    return _scored(spark, folder, toxicity, "toxic", 0.3, 8000)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; learns from at most 8000 labelled documents."""
+    return _scored(spark, folder, quality, "quality", 0.7, 8000)

@@ -49,7 +49,7 @@ class WordBlock:
         return np.repeat(np.arange(self.rows), np.diff(self.bounds))
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each word eight bytes at a time; ``data`` has eight spare bytes at its end."""
     eights = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
     length = ends - starts
@@ -109,7 +109,7 @@ def word_blocks(
         tail = cuts[1:][cuts[1:] > 0] - 1
         finish[tail] = word[tail]
         starts, ends = np.flatnonzero(begin), np.flatnonzero(finish) + 1
-        yield WordBlock(row, data, _hash(data, starts, ends), starts, ends, np.searchsorted(starts, cuts))
+        yield WordBlock(row, data, hash_words(data, starts, ends), starts, ends, np.searchsorted(starts, cuts))
         row = last
 
 
