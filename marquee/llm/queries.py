@@ -10,7 +10,7 @@ from types import ModuleType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_model, lengths, packing, quality, sharding, toxicity
+from marquee.llm import decontamination, language_model, lengths, near_duplicates, packing, quality, sharding, toxicity
 from marquee.llm.labelled import labelled_sample
 
 
@@ -75,3 +75,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; learns from at most 8000 labelled documents."""
     return _scored(spark, folder, quality, "quality", 0.7, 8000)
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the number of words by which it differs."""
+    return decontamination.find_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 75% the same."""
+    return near_duplicates.near_duplicates(_documents(spark, folder))

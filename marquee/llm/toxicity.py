@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import WordBlock, hash_words, word_blocks
+from marquee.llm.words import bare_words, hash_words, word_blocks
 
 ORDER = 3
 DECAY = 0.6
@@ -72,16 +72,6 @@ class Model:
     shift: float
 
 
-def _trim(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Words without up to three marks at either end, so that they are compared once for all their marks."""
-    starts, ends = block.starts.copy(), block.ends.copy()
-    mark = (block.data < 128) & ((block.data - np.uint8(97)) > 25)
-    for _ in range(3):
-        starts += mark[starts] & (ends - starts > 1)
-        ends -= mark[ends - 1] & (ends - starts > 1)
-    return starts, ends
-
-
 class _Matcher:
     """Best matches of texts with the landmarks; words met before are looked up in a cache of fixed size."""
 
@@ -113,7 +103,7 @@ class _Matcher:
         for block in word_blocks(texts):
             if self.count > 400_000:
                 self.__init__(self.marks, self.scale)
-            starts, ends = _trim(block)
+            starts, ends = bare_words(block)
             h = hash_words(block.data, starts, ends)
             slot = h >> np.uint64(64 - _SLOT_BITS)
             at = self.at[slot]

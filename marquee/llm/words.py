@@ -113,6 +113,16 @@ def word_blocks(
         row = last
 
 
+def bare_words(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Words without up to three marks at either end, for comparisons that should not depend on punctuation."""
+    starts, ends = block.starts.copy(), block.ends.copy()
+    mark = (block.data < 128) & ((block.data - np.uint8(97)) > 25)
+    for _ in range(3):
+        starts += mark[starts] & (ends - starts > 1)
+        ends -= mark[ends - 1] & (ends - starts > 1)
+    return starts, ends
+
+
 def shingle_hashes(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and each row's bounds among them.
 
