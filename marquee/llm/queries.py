@@ -10,7 +10,18 @@ from types import ModuleType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, language_model, lengths, near_duplicates, packing, quality, sharding, toxicity
+from marquee.llm import (
+    decontamination,
+    language_model,
+    lengths,
+    metric_tree,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    sharding,
+    toxicity,
+)
 from marquee.llm.labelled import labelled_sample
 
 
@@ -85,3 +96,16 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 75% the same."""
     return near_duplicates.near_duplicates(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, components counted in 256ths."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    cells = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return metric_tree.top_k(table.filter(finite).select("vec_id", cells.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document has too."""
+    return passages.repeated_passages(_documents(spark, folder))
