@@ -26,7 +26,8 @@ from marquee.llm.words import WordBlock, mix, shingle_hashes, word_blocks
 SHINGLE = 5
 _COMMON_AT_LEAST = 8
 _COMMON_AT_MOST = 200_000
-_PIVOTS = 3
+_PIVOTS = 2
+_SMALL_TABLE = 1_000_000
 
 
 def _sets(block: WordBlock, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -60,28 +61,64 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return top.shingle.to_numpy(dtype=np.int64).view(np.uint64)[::-1].copy()
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of equal hash ranges, about four a range."""
+    bits = max(int(len(shingles) // 4).bit_length(), 1)
+    while True:
+        counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        if counts.max(initial=0) < 256:
+            return counts.astype(np.uint8).tobytes()
+        bits += 1
+
+
+def _most_shared(a: bytes, b: bytes) -> int:
+    """An upper bound of the common shingles of two sketched sets; the finer sketch is folded to the coarser."""
+    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    size = min(len(x), len(y))
+    return int(np.minimum(x.reshape(size, -1).sum(axis=1), y.reshape(size, -1).sum(axis=1)).sum())
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that their sizes and sketches don't rule out."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for na, nb, x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                shared = min(na, nb, _most_shared(x, y)) if min(na, nb) * 100 >= max(na, nb) * percent else 0
+                keep.append(shared * 100 >= (na + nb - shared) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    left, right = (sketches.select(F.col("doc_id").alias(k), F.col("n").alias(f"n{k}"), F.col("sketch").alias(f"s{k}")) for k in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "sa", "sb").mapInArrow(check, "a long, b long")
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Adds ``shared``, the number of common shingles, to pairs (a, na, b, nb) of set names."""
-    wanted = pairs.select(F.col("a").alias("name")).unionAll(pairs.select(F.col("b").alias("name"))).distinct()
-    sets = texts.join(wanted, "name", "left_semi")
+    """Adds the exact ``similarity`` of the shingle sets to pairs (a, b), as (shared, total)."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    # A short list of ids goes to the texts; otherwise both are shuffled.
+    wanted = F.broadcast(wanted) if wanted.count() <= _SMALL_TABLE else wanted
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(1)):
                 rows = [s.tobytes() for _, s in _sets(block, size)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.rows), pa.array(rows, pa.binary())], names=["name", "set"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.rows), pa.array(rows, pa.binary())], names=["doc_id", "set"])
 
-    sets = stored(sets.mapInArrow(shingles, "name long, set binary"))
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(shingles, "doc_id long, set binary"))
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column("sa"), batch.column("sb"))
-            n = [len(np.intersect1d(*(np.frombuffer(x.as_buffer(), np.uint64) for x in two), assume_unique=True)) for two in both]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(n, pa.int64())], names=["a", "na", "b", "nb", "shared"])
+            shared, total = [], []
+            for two in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in two)
+                shared.append(len(np.intersect1d(x, y, assume_unique=True)))
+                total.append(len(x) + len(y) - shared[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared, pa.int64()), pa.array(total, pa.int64())], names=["a", "b", "shared", "total"])
 
-    left, right = sets.select(F.col("name").alias("a"), F.col("set").alias("sa")), sets.select(F.col("name").alias("b"), F.col("set").alias("sb"))
-    full = pairs.join(left, "a").join(right, "b").select("a", "na", "b", "nb", "sa", "sb")
-    return full.mapInArrow(overlap, "a long, na long, b long, nb long, shared long")
+    left, right = (sets.select(F.col("doc_id").alias(k), F.col("set").alias(f"s{k}")) for k in "ab")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb")
+    return both.mapInArrow(overlap, "a long, b long, shared long, total long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, text: str = "text") -> DataFrame:
@@ -91,90 +128,82 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, tex
     least ``percent``; ``component_id`` is the smallest ``doc_id`` that links reach.
     Words are split at white space, A-Z in lower case.  A text of fewer words than a
     shingle is one shingle; a null, empty or blank text has none and links with
-    nothing.  Documents with a null ``doc_id`` keep a row but name no component
-    others can have.  Other columns of ``docs`` are ignored.
+    nothing.  Rows with a null ``doc_id`` are counted but link with nothing; rows with
+    the same ``doc_id`` are one document.  Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
     common = _common_shingles(texts.select("text"), size)
     order = np.argsort(common)
     ordered, ranks = common[order], order.astype(np.int64)
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A text's rarest shingles: as many as leave too few others for a link."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A text's rarest shingles: as many as leave too few others for a link.  Copies within a task have them once."""
         sent: set[int] = set()
         for batch in batches:
-            names, counts, lists = [], [], []
+            rows = []
             for block in word_blocks(batch.column(1)):
-                for _, s in _sets(block, size):
+                for i, s in _sets(block, size):
                     n = len(s)
                     name = _name(s) if n else None
-                    names.append(name)
-                    counts.append(n)
-                    if not n or name in sent:
-                        lists.append(None)
+                    if not n or name in sent or not batch.column(0)[i].is_valid:
+                        rows.append((name, n, None, None))
                         continue
                     if len(sent) < 1_000_000:
                         sent.add(name)
-                    keep = n - -(-percent * n // 100) + 1
+                    sketch = _sketch(s)
                     if len(ordered):
                         at = np.minimum(np.searchsorted(ordered, s), len(ordered) - 1)
-                        rank = np.where(ordered[at] == s, ranks[at], -1)
-                        s = s[np.lexsort((s, rank))]
-                    lists.append(s[:keep].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.int64()), pa.array(counts, pa.int64()), pa.array(lists, pa.list_(pa.int64()))],
-                names=["doc_id", "name", "n", "prefix"],
-            )
-
-    described = stored(texts.mapInArrow(prefixes, "doc_id long, name long, n long, prefix array<long>"))
-    members = described.filter("prefix is not null").select(F.explode("prefix").alias("shingle"), "name", "n")
+                        s = s[np.lexsort((s, np.where(ordered[at] == s, ranks[at], -1)))]
+                    rows.append((name, n, s[: n - -(-percent * n // 100) + 1].view(np.int64), sketch))
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "name", "n", "prefix", "sketch"])
+
+    described = stored(texts.mapInArrow(describe, "doc_id long, name long, n long, prefix array<long>, sketch binary"))
+    sketches = described.filter("prefix is not null").select("doc_id", "n", "sketch")
+    # Regions keep as many bits of a shingle as tell nearly all apart: a shared region costs a comparison, not a result.
+    count = described.agg(F.sum(F.when(F.col("prefix").isNotNull(), F.size("prefix")))).first()[0] or 0
+    shingle = F.shiftrightunsigned("shingle", max(64 - count.bit_length() - 7, 0))
+    members = described.filter("prefix is not null").select(F.explode("prefix").alias("shingle"), "doc_id").select(shingle.alias("shingle"), "doc_id")
+
+    # Equal sets are linked from the start.
+    usable = described.filter("name is not null and doc_id is not null").select("name", "doc_id")
+    copies = usable.join(usable.groupBy("name").agg(F.min("doc_id").alias("b")), "name").filter("doc_id > b")
+    links = stored(copies.select(F.col("doc_id").alias("a"), "b").distinct())
 
     # A region with one member has nothing to compare.
-    first = F.min(F.struct("name", "n"))
-    pivots = members.groupBy("shingle").agg(first.alias("p"), F.max("name").alias("last")).filter("p.name < last")
-    regions = stored(members.join(pivots, "shingle").select("shingle", "name", "n", "p"))
-    named = described.filter("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-
-    links, known = None, None
+    pivots = members.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
+    regions = stored(members.join(pivots.select("shingle", "pivot"), "shingle"))
+    known = None
     for turn in range(_PIVOTS + 1):
         if turn < _PIVOTS:
-            pairs = regions.filter("p.name < name").select(F.col("p.name").alias("a"), F.col("p.n").alias("na"), F.col("name").alias("b"), F.col("n").alias("nb"))
+            pairs = regions.filter("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
         else:
-            # What few members are left in different groups: all pairs that no earlier pivot rules out.
-            other = regions.select("shingle", F.col("name").alias("b"), F.col("n").alias("nb"), F.col("group").alias("gb"), F.col("far").alias("fb"))
+            # The few members left in different groups: all pairs that their distances to the last pivot allow.
+            other = regions.select("shingle", F.col("doc_id").alias("b"), F.col("group").alias("gb"), F.col("far").alias("fb"))
             near = F.coalesce(F.abs(F.col("far") - F.col("fb")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-            pairs = regions.join(other, "shingle").filter((F.col("name") < F.col("b")) & (F.col("group") != F.col("gb")) & near)
-            pairs = pairs.select(F.col("name").alias("a"), F.col("n").alias("na"), "b", "nb")
-        pairs = pairs.filter(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).distinct()
+            pairs = regions.join(other, "shingle").filter((F.col("doc_id") < F.col("b")) & (F.col("group") != F.col("gb")) & near)
+            pairs = pairs.select(F.col("doc_id").alias("a"), "b")
+        pairs = pairs.distinct()
         if known is not None:
-            pairs = pairs.join(known.select("a", "b"), ["a", "b"], "left_anti").select("a", "na", "b", "nb")
-        pairs = stored(pairs)
-        if pairs.isEmpty() and turn == _PIVOTS:
-            break
-        ids = pairs.select(F.col("a").alias("name")).unionAll(pairs.select(F.col("b").alias("name"))).distinct()
-        wanted = named.join(ids, "name").select("name", "doc_id")
-        compared = stored(_compare(pairs, texts.join(wanted, "doc_id").select("name", "text"), size))
-        known = compared if known is None else known.unionAll(compared)
-        linked = F.col("shared") * 100 >= (F.col("na") + F.col("nb") - F.col("shared")) * percent
-        links = known.filter(linked).select("a", "b")
+            pairs = pairs.join(known, ["a", "b"], "left_anti")
+        compared = stored(_compare(stored(_possible(pairs, sketches, percent)), texts, size))
+        links = links.unionAll(compared.filter(F.col("shared") * 100 >= F.col("total") * percent).select("a", "b"))
         groups = stored(connected_components(links))
         if turn == _PIVOTS:
             break
-        # Leave the pivots out, then the regions whose members all belong together.
-        far = compared.select(F.col("a").alias("pa"), F.col("b").alias("name"), (1 - F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("far"))
-        rest = regions.filter("p.name < name").withColumn("pa", F.col("p.name")).select("shingle", "name", "n", "pa")
-        rest = rest.join(far, ["pa", "name"], "left").join(groups.withColumnRenamed("node", "name"), "name", "left")
-        # ``far`` stays null where sizes alone ruled the pivot out, and then rules out nothing.
-        rest = stored(rest.select("shingle", "name", "n", F.coalesce("component", "name").alias("group"), "far"))
-        split = rest.groupBy("shingle").agg(first.alias("p"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        regions = stored(rest.join(split.select("shingle", "p"), "shingle"))
+        known = compared.select("a", "b") if known is None else known.unionAll(compared.select("a", "b"))
+        # Leave the pivots out, then the regions whose members all belong together.  ``far`` stays null, and rules
+        # out nothing, where a pair wasn't compared.
+        far = compared.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), (1 - F.col("shared") / F.col("total")).alias("far"))
+        rest = regions.filter("pivot < doc_id").select("shingle", "doc_id", "pivot").join(far, ["pivot", "doc_id"], "left")
+        rest = rest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        rest = stored(rest.select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group"), "far"))
+        split = rest.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.min("group").alias("low"), F.max("group").alias("high"))
+        regions = stored(rest.join(split.filter("low < high").select("shingle", "pivot"), "shingle"))
         if regions.isEmpty():
             break
-
-    groups = groups.select(F.col("node").alias("name"), "component")
-    classes = named.join(groups, "name", "left").select("name", "doc_id", F.coalesce("component", "name").alias("component"))
-    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_name = classes.join(smallest, "component").select("name", "component_id")
-    return described.join(of_name, "name", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    found = groups.select(F.col("node").alias("doc_id"), "component")
+    return described.select("doc_id", "n").join(found, "doc_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
