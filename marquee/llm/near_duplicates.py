@@ -24,9 +24,8 @@ from marquee.llm.shared import stored
 from marquee.llm.words import WordBlock, mix, shingle_hashes, word_blocks
 
 SHINGLE = 5
-_COMMON_AT_LEAST = 8
-_COMMON_AT_MOST = 200_000
-_PIVOTS = 2
+_COMMON_AT_MOST = 500_000
+_PIVOTS = 3
 _SMALL_TABLE = 1_000_000
 
 
@@ -43,7 +42,7 @@ def _name(shingles: np.ndarray) -> int:
 
 
 def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """Shingles that many texts of some task share, most frequent last.
+    """The shingles that most texts share, as far as batches of texts show it, most frequent last.
 
     Only the order of shingles depends on them, never the result, so a bounded
     number will do.
@@ -53,7 +52,7 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             every = [s for block in word_blocks(batch.column(0)) for _, s in _sets(block, size)]
             keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *every]), return_counts=True)
-            often = n >= max(_COMMON_AT_LEAST, len(every) // 500)
+            often = n > 1
             yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
 
     counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
