@@ -56,7 +56,7 @@ class _Packer:
 
     def _demand(self, item: tuple) -> tuple[int, int, int]:
         _, ids, start, silent = item
-        return len(ids) - start, 1, len(ids) - max(start, silent)
+        return len(ids) - start, 1, max(len(ids) - max(start, silent), 0)
 
     def _emit(self, item: tuple, length: int, offset: int) -> tuple:
         doc_id, ids, start, silent = item

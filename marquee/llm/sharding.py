@@ -22,9 +22,8 @@ def ring(spark: SparkSession, shards: int, virtual_nodes: int, cells: int = CELL
 
     Two nodes of one cell leave one, of the lower shard.
     """
-    nodes = spark.range(shards * virtual_nodes).select(
-        (F.col("id") % shards).cast("int").alias("shard"), F.pmod(F.xxhash64("id", F.lit("node")), F.lit(cells)).alias("cell")
-    )
+    shard, node = (F.col("id") % shards).cast("int"), F.floor(F.col("id") / shards)
+    nodes = spark.range(shards * virtual_nodes).select(shard.alias("shard"), F.pmod(F.xxhash64(shard, node), F.lit(cells)).alias("cell"))
     held = nodes.groupBy("cell").agg(F.min("shard").alias("shard"))
     return held.select("cell", (F.row_number().over(Window.orderBy("cell")) - 1).alias("arc"), "shard")
 
