@@ -23,7 +23,7 @@ _TIE_TOLERANCE = "0.000000000000001"
 
 def tenths(col: Column) -> Column:
     """A one-decimal double (8.3) as integer tenths (83)."""
-    return F.round(col * 10).cast("bigint")
+    return F.round(col * 10).try_cast("bigint")
 
 
 def from_tenths(col: Column) -> Column:

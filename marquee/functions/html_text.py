@@ -31,12 +31,13 @@ REVIEW_CLASS = "text show-more__control"
 
 # One pass over the markup, tokenized as the standard library's html.parser
 # does: comments, declarations and processing instructions, end tags, and
-# start tags whose quoted attribute values may hold '>'.
+# start tags whose quoted attribute values may hold '>'.  Repeats give nothing
+# back, so an unmatched quote costs one look ahead; such a '<' stays text.
 _MARKUP = re.compile(
     r"<!--.*?--\s*>"
     r"|<[!?][^>]*>"
     r"|</\s*([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"
-    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^'\">]+|\"[^\"]*\"|'[^']*')*)>",
+    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.S)
 
 # One attribute of a start tag: name, then an optional quoted or bare value.

@@ -73,15 +73,15 @@ def parse_run_length(col: Column, *, require_both: bool = False) -> Column:
     With ``require_both=False`` a missing part counts 0 ('2h' is 120, '50min'
     is 50).  With ``require_both=True`` only text with both an hours and a
     minutes part gives a value.  Text with neither part, '' and NULL give
-    NULL in both readings.
+    NULL in both readings, as does a length too long for an integer.
     """
     hours = F.regexp_extract(col, r"(\d+)\s*h", 1).try_cast("int")
     minutes = F.regexp_extract(col, r"(\d+)\s*min", 1).try_cast("int")
     if require_both:
-        return hours * 60 + minutes
+        return F.try_add(F.try_multiply(hours, F.lit(60)), minutes)
     return F.when(
         hours.isNotNull() | minutes.isNotNull(),
-        F.coalesce(hours, F.lit(0)) * 60 + F.coalesce(minutes, F.lit(0)),
+        F.try_add(F.try_multiply(F.coalesce(hours, F.lit(0)), F.lit(60)), F.coalesce(minutes, F.lit(0))),
     )
 
 

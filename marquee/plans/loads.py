@@ -56,19 +56,22 @@ def load_pooled(store: TableStore) -> DataFrame:
 def load_reviews(
     spark: SparkSession, root: str, store: TableStore, *, replace: bool = False, k: int = 10
 ) -> DataFrame:
-    """Append the review corpus picks that the stored reviews table lacks.
+    """Store the texts of the current review corpus picks and return them.
 
-    With ``replace=True`` the table is rebuilt instead.
+    Picks and pages come from the raw tables, so a changed listing or a later
+    fetch shows at once.  Rows of earlier picks stay in the stored table; those
+    of current picks are replaced.  ``replace=True`` drops the earlier ones.
     """
-    listing = store.read("listing") if store.exists("listing") else cleaning.listing_clean(
-        read_raw(spark, root, "genre_listing"))
+    listing = cleaning.listing_clean(read_raw(spark, root, "genre_listing"))
     corpus = reviews.review_corpus(listing, read_raw(spark, root, "review_pages", spread=True), k)
     corpus = corpus.select(*REVIEWS_COLUMNS)
-    if replace:
-        stored = store.overwrite(corpus, "reviews")
-    else:
-        stored = store.append_new(corpus, "reviews", REVIEW_KEY)
-    return _report("reviews", stored)
+    current = store.overwrite(corpus, "reviews_current")
+    if replace or not store.exists("reviews"):
+        return _report("reviews", store.overwrite(current, "reviews"))
+    earlier = store.read("reviews").join(current.select(*REVIEW_KEY), list(REVIEW_KEY), "left_anti")
+    merged = store.overwrite(earlier.select(*REVIEWS_COLUMNS).unionByName(current), "reviews_merged")
+    store.overwrite(merged, "reviews")
+    return _report("reviews", current)
 
 
 def stored_tables(store: TableStore, spark: SparkSession, root: str) -> FilmTables:

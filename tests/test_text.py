@@ -150,3 +150,16 @@ def test_corpus_frequency_sums_counts(spark, small_dir):
         e[1] += 1
     got = {r["word"]: [r["word_count"], r["url_count"]] for r in jobs.corpus_word_frequency(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_unfinished_tags_take_no_time():
+    """Made-up malformed pages: unmatched quotes, tags without an end and a long run without '>'."""
+    import time
+
+    from marquee.functions.html_text import _MARKUP
+
+    began = time.perf_counter()
+    for page in ("if a <b " + "x" * 20_000 + "' and more", "<div class='" + "y" * 20_000, "<a " + "z" * 1_000_000):
+        assert _MARKUP.search(page) is None
+    assert _MARKUP.search("""<div title='a > b' class="c">""").group(2) == "div"
+    assert time.perf_counter() - began < 1
