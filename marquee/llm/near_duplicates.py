@@ -2,7 +2,9 @@
 
 Jaccard distance is a metric.  A region is the set of documents that share one of
 their rare shingles; two documents within the allowed distance always share one,
-so they meet in a region.  In each region a pivot is compared with every member.
+so they meet in a region.  The first shingle that two documents share, in an order
+common to all, bounds how many they can share in all: a region leaves out pairs for
+which that is too few.  In each region a pivot is compared with every other member.
 Members that link to it form one group at once.  The others recurse: the region is
 split by a new pivot, and with ``a`` and ``b`` at distances ``x`` and ``y`` from an
 earlier pivot, the triangle inequality rules the pair out if ``|x - y|`` is too
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -61,8 +63,8 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of equal hash ranges, about four a range."""
-    bits = max(int(len(shingles) // 4).bit_length(), 1)
+    """How many shingles fall into each of equal hash ranges, four to eight a range."""
+    bits = max(int(len(shingles) // 8).bit_length(), 1)
     while True:
         counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
         if counts.max(initial=0) < 256:
@@ -77,6 +79,11 @@ def _most_shared(a: bytes, b: bytes) -> int:
     return int(np.minimum(x.reshape(size, -1).sum(axis=1), y.reshape(size, -1).sum(axis=1)).sum())
 
 
+def _enough(n: Column, left: Column, other_n: Column, other_left: Column, percent: int) -> Column:
+    """Whether two sets can link if a region's shingle is the first they share; ``left`` counts a set's shingles from it on."""
+    return F.least(left, other_left) * (100 + percent) >= (n + other_n) * percent
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that their sizes and sketches don't rule out."""
 
@@ -163,7 +170,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, tex
     # Regions keep as many bits of a shingle as tell nearly all apart: a shared region costs a comparison, not a result.
     count = described.agg(F.sum(F.when(F.col("prefix").isNotNull(), F.size("prefix")))).first()[0] or 0
     shingle = F.shiftrightunsigned("shingle", max(64 - count.bit_length() - 7, 0))
-    members = described.filter("prefix is not null").select(F.explode("prefix").alias("shingle"), "doc_id").select(shingle.alias("shingle"), "doc_id")
+    members = described.filter("prefix is not null").select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle"))
+    members = members.select(shingle.alias("shingle"), "doc_id", "n", (F.col("n") - F.col("place")).alias("left"))
 
     # Equal sets are linked from the start.
     usable = described.filter("name is not null and doc_id is not null").select("name", "doc_id")
@@ -171,16 +179,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, tex
     links = stored(copies.select(F.col("doc_id").alias("a"), "b").distinct())
 
     # A region with one member has nothing to compare.
-    pivots = members.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
-    regions = stored(members.join(pivots.select("shingle", "pivot"), "shingle"))
+    split = members.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
+    regions = stored(members.join(split.select("shingle", "pivot"), "shingle"))
     known = None
     for turn in range(_PIVOTS + 1):
         if turn < _PIVOTS:
-            pairs = regions.filter("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+            pivots = regions.filter("pivot = doc_id").select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("left").alias("la"))
+            pairs = regions.filter("pivot < doc_id").join(pivots, "shingle").filter(_enough(F.col("n"), F.col("left"), F.col("na"), F.col("la"), percent))
+            pairs = pairs.select("a", F.col("doc_id").alias("b"))
         else:
             # The few members left in different groups: all pairs that their distances to the last pivot allow.
-            other = regions.select("shingle", F.col("doc_id").alias("b"), F.col("group").alias("gb"), F.col("far").alias("fb"))
+            other = regions.select("shingle", F.col("doc_id").alias("b"), F.col("group").alias("gb"), F.col("far").alias("fb"), F.col("n").alias("nb"), F.col("left").alias("lb"))
             near = F.coalesce(F.abs(F.col("far") - F.col("fb")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+            near &= _enough(F.col("n"), F.col("left"), F.col("nb"), F.col("lb"), percent)
             pairs = regions.join(other, "shingle").filter((F.col("doc_id") < F.col("b")) & (F.col("group") != F.col("gb")) & near)
             pairs = pairs.select(F.col("doc_id").alias("a"), "b")
         pairs = pairs.distinct()
@@ -195,9 +206,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, tex
         # Leave the pivots out, then the regions whose members all belong together.  ``far`` stays null, and rules
         # out nothing, where a pair wasn't compared.
         far = compared.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), (1 - F.col("shared") / F.col("total")).alias("far"))
-        rest = regions.filter("pivot < doc_id").select("shingle", "doc_id", "pivot").join(far, ["pivot", "doc_id"], "left")
+        rest = regions.filter("pivot < doc_id").select("shingle", "doc_id", "n", "left", "pivot").join(far, ["pivot", "doc_id"], "left")
         rest = rest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        rest = stored(rest.select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group"), "far"))
+        rest = stored(rest.select("shingle", "doc_id", "n", "left", F.coalesce("component", "doc_id").alias("group"), "far"))
         split = rest.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.min("group").alias("low"), F.max("group").alias("high"))
         regions = stored(rest.join(split.filter("low < high").select("shingle", "pivot"), "shingle"))
         if regions.isEmpty():
