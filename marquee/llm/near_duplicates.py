@@ -26,7 +26,7 @@ from marquee.llm.shared import stored
 from marquee.llm.words import WordBlock, mix, shingle_hashes, word_blocks
 
 SHINGLE = 5
-_COMMON_AT_MOST = 500_000
+_COMMON_AT_MOST = 100_000
 _PIVOTS = 3
 _SMALL_TABLE = 1_000_000
 
