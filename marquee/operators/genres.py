@@ -45,6 +45,20 @@ def films_per_decade_genre(rows: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("film_count")))
 
 
+def films_per_genre_pair(rows: DataFrame) -> DataFrame:
+    """Distinct films per unordered pair of genres, ``genre_a`` the smaller by code point.
+
+    A film's genres are taken from all its rows.  They are gathered into one
+    set per film, partly on every map task; it holds no more than there are genres.
+    """
+    sets = (rows.select(*FILM_KEY, F.explode("genre").alias("genre")).where(F.col("genre").isNotNull())
+                .groupBy(*FILM_KEY).agg(F.collect_set("genre").alias("genres")))
+    pairs = (sets.select(F.explode("genres").alias("genre_a"), "genres")
+                 .select("genre_a", F.explode("genres").alias("genre_b"))
+                 .where(F.col("genre_a") < F.col("genre_b")))
+    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("film_count"))
+
+
 def films_per_genre_per_source(
     catalog: DataFrame, listing: DataFrame, catalog_films: DataFrame
 ) -> DataFrame:

@@ -97,32 +97,32 @@ def chosen_texts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
               .select("url", "fetch_id", "fetched_at"))
     if urls is not None:
         chosen = chosen.join(urls.select("url"), "url", "left_semi")
-    bodies = pages.where(F.col("status") == 200).select("fetch_id", "html")
+    # Bodies are dealt by the join's key, so that parsing runs in as many tasks as the join.
+    bodies = pages.where(F.col("status") == 200).select("fetch_id", "html").repartition("fetch_id")
     picked = chosen.join(bodies, "fetch_id")
     text = review_text(F.col("html")).getField("review_text")
     return picked.select("url", "fetch_id", "fetched_at", normalize(text).alias("review_text"))
 
 
-def corpus_picks(listing: DataFrame, k: int = 10) -> DataFrame:
-    """The listing's ``k`` best and ``k`` worst rated (title, year, rating, review_url) rows.
-
-    A row in both sets appears once.
-    """
+def rated_picks(listing: DataFrame, best: bool, k: int = 10) -> DataFrame:
+    """The listing's ``k`` best or worst rated (title, year, rating, review_url) rows."""
     rows = listing.where(F.col("rating").isNotNull()).select(
         "title", "year", "rating", "review_url").distinct()
-    keys = [F.col("title").asc(), F.col("year").asc(), F.col("review_url").asc()]
-    best = top_k(rows, k, [F.col("rating").desc(), *keys])
-    worst = top_k(rows, k, [F.col("rating").asc(), *keys])
-    return best.unionByName(worst).distinct()
+    rating = F.col("rating").desc() if best else F.col("rating").asc()
+    return top_k(rows, k, [rating, F.col("title").asc(), F.col("year").asc(), F.col("review_url").asc()])
 
 
 def review_corpus(listing: DataFrame, pages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best and ``k`` worst rated picks with their texts; a row in both sets appears once."""
+    picks = rated_picks(listing, True, k).unionByName(rated_picks(listing, False, k)).distinct()
+    return pick_texts(picks, pages)
+
+
+def pick_texts(picks: DataFrame, pages: DataFrame) -> DataFrame:
     """The picks with the normalized text of their chosen page; NULL text without a page.
 
-    The picks are bounded by 2k rows and broadcast, so only their pages are
-    parsed.
+    The picks are a few rows and broadcast, so only their pages are parsed.
     """
-    picks = corpus_picks(listing, k)
     urls = F.broadcast(picks.select(F.col("review_url").alias("url")).distinct())
     fetches = pages.join(urls, "url", "left_semi")
     chosen = (chosen_fetches(fetches).where(F.col("fetch_id").isNotNull())

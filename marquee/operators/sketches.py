@@ -7,8 +7,8 @@
   one small sketch per genre through the shuffle, however many rows or
   repeated snapshots a genre holds.
 * Frequent review words use per-partition Misra-Gries summaries: each task
-  counts its own words and keeps only its K largest counts, less the
-  (K+1)-th largest.  Summing the summaries gives counts that are never too
+  counts its own words and, whenever it holds too many, keeps only its K
+  largest counts, less the (K+1)-th largest.  Summing the summaries gives counts that are never too
   high by more than N / (K + 1) in total, and adding that bound back gives
   estimates that are never too low.  Only K rows per task are shuffled.
 """
@@ -21,7 +21,7 @@ from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,21 +71,28 @@ _SUMMARY = T.StructType([
 def _partition_summary(capacity: int):
     """mapInPandas function: a partition's words -> its Misra-Gries summary.
 
-    Emits (word, count - floor) for its ``capacity`` most frequent words and
-    one row (NULL, floor), where ``floor`` is the (capacity+1)-th largest
+    Emits at most ``capacity`` words with what is left of their counts and one
+    row (NULL, floor), where ``floor`` is the sum of all that was taken off a
     count (0 when the partition has no more words than the capacity).  A
     kept word may carry 0; it still competes for the top places.
     """
 
+    def cut(counts):
+        top = counts.most_common(capacity + 1)
+        floor = top[capacity][1] if len(top) > capacity else 0
+        return Counter({w: c - floor for w, c in top[:capacity]}), floor
+
     def summarize(batches):
         counts: Counter = Counter()
+        floor = 0
         for batch in batches:
             counts.update(batch["word"].value_counts().to_dict())
-        top = counts.most_common(capacity + 1)
-        floor = top[capacity][1] if len(top) > capacity else 0
-        kept = [(w, c - floor) for w, c in top[:capacity]]
-        words = [w for w, _ in kept] + [None]
-        values = [c for _, c in kept] + [floor]
+            if len(counts) > 50 * capacity:
+                counts, taken = cut(counts)
+                floor += taken
+        counts, taken = cut(counts)
+        words = [*counts.keys(), None]
+        values = [*counts.values(), floor + taken]
         yield pd.DataFrame({"word": pd.array(words, dtype="string"),
                             "count": pd.array(values, dtype="int64")})
 
@@ -102,7 +109,8 @@ def frequent_words(texts: DataFrame, k: int = 100, error: float = 0.001) -> Data
     words = texts.select(F.explode(tokens(F.col("review_text"), SINGLE_SPACE)).alias("word"))
     summaries = words.mapInPandas(_partition_summary(capacity), _SUMMARY)
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    slack = merged.where(F.col("word").isNull()).select(F.sum("count")).scalar()
-    estimates = merged.where(F.col("word").isNotNull()).select(
-        "word", (F.col("count") + F.coalesce(slack, F.lit(0))).cast("bigint").alias("word_count"))
-    return estimates.orderBy(F.col("word_count").desc(), F.col("word").asc()).limit(k)
+    # The NULL row holds the error term: it is taken along with the top k and added to them.
+    top = merged.orderBy(F.col("word").isNull().desc(), F.col("count").desc(), F.col("word").asc()).limit(k + 1)
+    slack = F.max(F.when(F.col("word").isNull(), F.col("count"))).over(Window.partitionBy(F.lit(0)))
+    estimates = top.select("word", (F.col("count") + slack).cast("bigint").alias("word_count"))
+    return estimates.where(F.col("word").isNotNull()).orderBy(F.col("word_count").desc(), F.col("word").asc())

@@ -15,7 +15,7 @@ from marquee.operators import cleaning, films, reviews, sketches
 from marquee.operators.cast import actor_film_counts as _actor_film_counts
 from marquee.operators.cast import director_film_stats as _director_film_stats
 from marquee.operators.cleaning import PER_SOURCE, POOLED
-from marquee.operators.genres import films_per_decade_genre
+from marquee.operators.genres import films_per_decade_genre, films_per_genre_pair
 from marquee.plans import loads, questions
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_COLUMNS, LISTING_COLUMNS
@@ -290,6 +290,11 @@ def genre_decade_counts(spark: SparkSession, root: str) -> DataFrame:
     return films_per_decade_genre(_t(spark, root).rows_with_repeats("title", "year", "genre"))
 
 
+def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct films of both sources that carry both genres of a pair."""
+    return films_per_genre_pair(_t(spark, root).rows_with_repeats("title", "year", "genre"))
+
+
 def director_film_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per first-listed catalog director: films, mean pooled rating, total votes."""
     t = _t(spark, root)
@@ -310,7 +315,7 @@ def review_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.extract_texts(read_raw(spark, root, "review_pages", spread=True))
+    return reviews.extract_texts(read_raw(spark, root, "review_pages"))
 
 
 def _listing_texts(t: FilmTables) -> DataFrame:

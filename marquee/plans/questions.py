@@ -240,9 +240,9 @@ def review_corpus(t: FilmTables, k: int = 10) -> DataFrame:
 
 def _review_words(t: FilmTables, mode: str, best: bool, k: int) -> DataFrame:
     check_mode(mode)
-    corpus = review_corpus(t, k)
     direction = F.col("rating").desc() if best else F.col("rating").asc()
-    picks = top_k(corpus, k, [direction, *_pick_keys()])
+    rows = t.listing_with_repeats("title", "year", "rating", "review_url")
+    picks = reviews.pick_texts(reviews.rated_picks(rows, best, k), t.pages)
     split = SINGLE_SPACE if mode == POOLED else ANY_WHITE_SPACE
     words = reviews.words_per_pick(picks, split, as_map=(mode == PER_SOURCE))
     return words.orderBy(direction, *_pick_keys())

@@ -472,6 +472,13 @@ SELECT CAST(year - (year % 10 + 10) % 10 AS INTEGER) AS decade, genre, count(*)
 FROM (SELECT DISTINCT title, year, unnest(genre) AS genre FROM pooled) g
 GROUP BY 1, 2""")
 
+GENRE_PAIR_COUNTS_SQL = _q("""
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS film_count
+FROM (SELECT DISTINCT title, year, unnest(genre) AS genre FROM pooled) a
+JOIN (SELECT DISTINCT title, year, unnest(genre) AS genre FROM pooled) b
+  ON a.title = b.title AND a.year = b.year AND a.genre < b.genre
+GROUP BY 1, 2""")
+
 REVIEW_FETCH_HEALTH_SQL = """
 SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, status, count(*) AS attempts
 FROM review_pages GROUP BY ALL
@@ -530,6 +537,7 @@ REFERENCE_SQL = {
     "review_page_lookup": REVIEW_PAGE_LOOKUP_SQL,
     "director_film_stats": DIRECTOR_FILM_STATS_SQL,
     "genre_decade_counts": GENRE_DECADE_COUNTS_SQL,
+    "genre_pair_counts": GENRE_PAIR_COUNTS_SQL,
     "review_fetch_health": REVIEW_FETCH_HEALTH_SQL,
     "listing_stream_load": LISTING_LOAD_SQL,
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,

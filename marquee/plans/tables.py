@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning, films
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.schemas import CATALOG_COLUMNS, FILM_KEY, LISTING_COLUMNS
-from marquee.sources.tables import read_raw, spread_over_cores
+from marquee.sources.tables import read_raw
 
 _LISTING_TABLE = {POOLED: "listing", PER_SOURCE: "listing_per_source"}
 
@@ -100,7 +100,7 @@ class FilmTables:
 
     @cached_property
     def listing_only(self) -> DataFrame:
-        return films.listing_only(self.listing, self.catalog)
+        return films.listing_only(self.listing, self.catalog_with_repeats(*FILM_KEY).distinct())
 
     # Views: the clean tables restricted to the columns a question reads.
     # Each keeps one row per distinct clean row, so row-weighted aggregates
@@ -148,7 +148,6 @@ class FilmTables:
         """
         return self.catalog_with_repeats(*cols).unionByName(self.listing_with_repeats(*cols))
 
-    @cached_property
+    @property
     def pages(self) -> DataFrame:
-        """The review pages, spread over the cores for the HTML parsing stage."""
-        return spread_over_cores(self.raw_pages)
+        return self.raw_pages
