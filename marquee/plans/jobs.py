@@ -16,6 +16,7 @@ from marquee.operators.cast import actor_film_counts as _actor_film_counts
 from marquee.operators.cast import director_film_stats as _director_film_stats
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.operators.genres import films_per_decade_genre, films_per_genre_pair
+from marquee.operators.history import rating_history
 from marquee.plans import loads, questions
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_COLUMNS, LISTING_COLUMNS
@@ -57,6 +58,14 @@ def full_reload(spark: SparkSession, root: str) -> DataFrame:
     return loads.full_reload(spark, root, TableStore.for_inputs(spark, root))
 
 
+def load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_rejects(spark, root, TableStore.for_inputs(spark, root))
+
+
+def film_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    return rating_history(_t(spark, root).raw_listing)
+
+
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return loads.row_counts([

@@ -10,16 +10,17 @@ them start from the Parquet files, not from the raw text.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, reviews
+from marquee.operators import cleaning, rejects, reviews
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_CSV, REVIEWS_COLUMNS
 from marquee.sources.store import TableStore
-from marquee.sources.tables import read_csv, read_raw, write_csv
+from marquee.sources.tables import read_csv, read_listing_csv, read_raw, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,21 @@ def load_listing(spark: SparkSession, root: str, store: TableStore, mode: str =
     return _report(LISTING_TABLE[mode], stored)
 
 
+def load_listing_csv(paths: str | Sequence[str], store: TableStore) -> DataFrame:
+    """Replace the stored clean listing with the rows of delivered CSV files."""
+    raw = read_listing_csv(store.spark, paths)
+    return _report("listing", store.overwrite(cleaning.listing_clean(raw), LISTING_TABLE[POOLED]))
+
+
+def load_rejects(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Report every unreadable text of the raw tables and store the rows that the loads drop."""
+    raw = {"catalog": read_raw(spark, root, "film_catalog"), "listing": read_raw(spark, root, "genre_listing")}
+    dropped = [rejects.dropped_rows(df, source) for source, df in raw.items()]
+    store.overwrite(dropped[0].unionByName(dropped[1], allowMissingColumns=True), "quarantine")
+    unreadable = [rejects.unreadable_cells(df, source) for source, df in raw.items()]
+    return unreadable[0].unionByName(unreadable[1])
+
+
 def load_pooled(store: TableStore) -> DataFrame:
     """The pooled table from the stored clean catalog and listing."""
     pooled = cleaning.pooled(store.read("catalog"), store.read("listing"))

@@ -485,6 +485,36 @@ FROM review_pages GROUP BY ALL
 """
 
 # Query name -> reference SQL, for the jobs whose result SQL can state.
+FILM_RATING_HISTORY_SQL = f"""
+SELECT title, year, CAST(row_number() OVER w AS INTEGER) AS snapshot_no, scraped_at, rating,
+       num_raters, num_raters - lag(num_raters) OVER w AS raters_gained
+FROM (SELECT DISTINCT name AS title, {_year('year')} AS year, scraped_at,
+             {_rating('rating')} AS rating, {_whole('num_raters')} AS num_raters
+      FROM genre_listing) s
+WHERE title IS NOT NULL AND year IS NOT NULL
+WINDOW w AS (PARTITION BY title, year
+             ORDER BY scraped_at NULLS FIRST, num_raters NULLS FIRST, rating NULLS FIRST)"""
+
+
+def _unreadable(source: str, table: str, column: str, parsed: str) -> str:
+    return (f"SELECT '{source}' AS source, '{column}' AS column_name, {column} AS value, "
+            f"count(*) AS row_count FROM {table} "
+            f"WHERE {column} IS NOT NULL AND {parsed} IS NULL GROUP BY {column}")
+
+
+LOAD_REJECTS_SQL = "\nUNION ALL\n".join([
+    _unreadable("catalog", "film_catalog", "year", _year("year")),
+    _unreadable("catalog", "film_catalog", "rating", _rating("rating")),
+    _unreadable("catalog", "film_catalog", "metascore", _number("metascore")),
+    _unreadable("catalog", "film_catalog", "votes", _whole("votes")),
+    _unreadable("catalog", "film_catalog", "gross", _number("gross")),
+    _unreadable("listing", "genre_listing", "year", _year("year")),
+    _unreadable("listing", "genre_listing", "run_length", _run_length("run_length", False)),
+    _unreadable("listing", "genre_listing", "rating", _rating("rating")),
+    _unreadable("listing", "genre_listing", "num_raters", _whole("num_raters")),
+    _unreadable("listing", "genre_listing", "num_reviews", _whole("num_reviews")),
+])
+
 REFERENCE_SQL = {
     "catalog_load": CATALOG_LOAD_SQL,
     "listing_load": LISTING_LOAD_SQL,
@@ -541,4 +571,6 @@ REFERENCE_SQL = {
     "review_fetch_health": REVIEW_FETCH_HEALTH_SQL,
     "listing_stream_load": LISTING_LOAD_SQL,
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,
+    "film_rating_history": FILM_RATING_HISTORY_SQL,
+    "load_rejects": LOAD_REJECTS_SQL,
 }

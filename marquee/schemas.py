@@ -28,6 +28,11 @@ RAW_LISTING = T.StructType(
     + [T.StructField("scraped_at", T.TimestampType(), True)]
 )
 
+# Per-genre listing files as delivered: without the two columns that describe the delivery.
+LISTING_CSV = T.StructType(
+    [T.StructField(name, T.StringType(), True) for name in _RAW_LISTING_TEXT_COLUMNS if name != "source_file"]
+)
+
 RAW_REVIEW_PAGES = T.StructType([
     T.StructField("fetch_id", T.LongType(), True),
     T.StructField("url", T.StringType(), True),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marquee.schemas import RAW_SCHEMAS
+from marquee.schemas import LISTING_CSV, RAW_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -67,6 +67,17 @@ def read_csv(
     return reader.csv(list(paths))
 
 
+def read_listing_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read delivered per-genre listing files, or folders of them, as one table.
+
+    Files may quote every cell or only those that need it.  An empty cell, quoted or
+    not, is NULL; any other text comes back as written.
+    """
+    options = CSV_OPTIONS | {"nullValue": "", "recursiveFileLookup": "true", "enforceSchema": "false"}
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.options(**options).schema(LISTING_CSV).csv(paths)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header, replacing the folder's contents.
 
