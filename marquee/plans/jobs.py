@@ -104,6 +104,8 @@ def dashboard_refresh(spark: SparkSession, root: str, mode: str = POOLED) -> Dat
     store = TableStore.for_inputs(spark, root)
     loads.full_reload(spark, root, store)
     t = loads.stored_tables(store, spark, root)
+    # The reload has just parsed the pages that the word questions ask for.
+    t.stored["reviews"] = store.read("reviews")
     # Per-film ratings and votes feed several answers: store them once.
     for name, build in (("film_ratings", questions.film_ratings), ("film_votes", questions.film_votes)):
         key = f"{name}_{mode}"

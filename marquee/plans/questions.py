@@ -232,7 +232,11 @@ def _pick_keys():
     return [F.col("title").asc(), F.col("year").asc(), F.col("review_url").asc()]
 
 
-def review_corpus(t: FilmTables, k: int = 10) -> DataFrame:
+# Best and worst rated films whose review texts the stored corpus holds, each.
+CORPUS_PICKS = 10
+
+
+def review_corpus(t: FilmTables, k: int = CORPUS_PICKS) -> DataFrame:
     # The picks are distinct (title, year, rating, review_url): repeats do not matter.
     rows = t.listing_with_repeats("title", "year", "rating", "review_url")
     return reviews.review_corpus(rows, t.pages, k)
@@ -242,7 +246,11 @@ def _review_words(t: FilmTables, mode: str, best: bool, k: int) -> DataFrame:
     check_mode(mode)
     direction = F.col("rating").desc() if best else F.col("rating").asc()
     rows = t.listing_with_repeats("title", "year", "rating", "review_url")
-    picks = reviews.pick_texts(reviews.rated_picks(rows, best, k), t.pages)
+    picks = reviews.rated_picks(rows, best, k)
+    if "reviews" in t.stored and k <= CORPUS_PICKS:
+        picks = picks.join(t.stored["reviews"], ["title", "year", "rating", "review_url"], "left")
+    else:
+        picks = reviews.pick_texts(picks, t.pages)
     split = SINGLE_SPACE if mode == POOLED else ANY_WHITE_SPACE
     words = reviews.words_per_pick(picks, split, as_map=(mode == PER_SOURCE))
     return words.orderBy(direction, *_pick_keys())

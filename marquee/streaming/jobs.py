@@ -10,10 +10,10 @@ writes a stored table:
   row.  Late rows are always taken, so the deduplication state is never
   expired; it holds one digest per distinct row, in the RocksDB state store
   unless the session names another provider.
-* ``load_review_text_stream`` merges each micro-batch into a per-URL table
-  partitioned by a hash bucket of the URL.  Only the buckets a batch touches
-  are read and rewritten, and a merge keeps the latest successful fetch, so
-  replaying a batch after a failure gives the same table.
+* ``load_review_text_stream`` writes each micro-batch once, under its own
+  number, with the latest successful fetch of each URL.  Earlier batches are
+  never rewritten and a replayed batch replaces only itself; reading the table
+  picks each URL's latest text over all batches.
 * ``update_genre_counts_stream`` counts, per genre, the distinct listing
   films the fixed catalog does not already give that genre.  Adding the
   catalog's own counts gives distinct films per genre over both sources.
@@ -30,10 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.html_text import review_text
-from marquee.functions.text import normalize
 from marquee.operators import cleaning
-from marquee.operators.reviews import fetch_order
+from marquee.operators.reviews import chosen_texts, fetch_order
 from marquee.schemas import FILM_KEY, LISTING_COLUMNS, RAW_LISTING, RAW_REVIEW_PAGES
 from marquee.sources.store import TableStore
 
@@ -103,43 +101,13 @@ def load_listing_stream(
     return _start(spark, query, trigger_once)
 
 
-_URL_BUCKETS = 64
-
-
-def _merge_latest(store: TableStore, table: str, buckets: int):
-    """foreachBatch function: merge a batch of fetch texts into the per-URL table."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(F.col("status") == 200)
-        ranked = ok.select("url", "fetch_id", "fetched_at", "html",
-                           fetch_order(F.col("fetched_at"), F.col("fetch_id")).alias("_order"))
-        latest = ranked.groupBy("url").agg(F.max("_order").alias("_order"))
-        winners = ranked.join(latest, ["url", "_order"])
-        fresh = winners.select(
-            "url", "fetch_id", "fetched_at",
-            normalize(review_text(F.col("html")).getField("review_text")).alias("review_text"),
-            "_order", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int").alias("bucket"))
-        fresh = fresh.checkpoint()
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if store.exists(table):
-            held = (store.read(table).where(F.col("bucket").isin(touched))
-                    .select("url", "fetch_id", "fetched_at", "review_text", "bucket"))
-            held = held.withColumn("_order", fetch_order(F.col("fetched_at"), F.col("fetch_id")))
-            candidates = held.unionByName(fresh)
-        else:
-            candidates = fresh
-        best = candidates.groupBy("url").agg(F.max("_order").alias("_order"))
-        merged = (candidates.join(best, ["url", "_order"])
-                  .dropDuplicates(["url"])
-                  .select("url", "fetch_id", "fetched_at", "review_text", "bucket"))
-        # The merge reads the buckets it rewrites; cut the lineage first.
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("bucket").parquet(store.path(table)))
-
-    return merge
+def write_latest_texts(store: TableStore, table: str):
+    """foreachBatch function: write a batch's latest text per URL under the batch's number."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        chosen_texts(batch).write.mode("overwrite").parquet(f"{store.path(table)}/batch={batch_id}")
+
+    return write
 
 
 def load_review_text_stream(
@@ -147,21 +115,24 @@ def load_review_text_stream(
     source: str,
     store: TableStore,
     *,
-    table: str = "review_text_stream",
+    table: str = "review_text_batches",
     trigger_once: bool = True,
     max_files: int | None = None,
-    buckets: int = _URL_BUCKETS,
 ) -> StreamingQuery:
     """Keep, per URL, the normalized review text of its latest successful fetch."""
     raw = read_stream(spark, source, RAW_REVIEW_PAGES, max_files)
-    query = (raw.writeStream.foreachBatch(_merge_latest(store, table, buckets))
+    query = (raw.writeStream.foreachBatch(write_latest_texts(store, table))
              .option("checkpointLocation", store.checkpoint_path(table)))
     query = query.trigger(availableNow=True) if trigger_once else query
     return _start(spark, query, trigger_once)
 
 
-def read_review_text_table(store: TableStore, table: str = "review_text_stream") -> DataFrame:
-    return store.read(table).select("url", "fetch_id", "fetched_at", "review_text")
+def read_review_text_table(store: TableStore, table: str = "review_text_batches") -> DataFrame:
+    """The latest text of each URL over all batches: url, fetch_id, fetched_at, review_text."""
+    held = store.read(table).withColumn("_order", fetch_order(F.col("fetched_at"), F.col("fetch_id")))
+    latest = held.groupBy("url").agg(F.max("_order").alias("_order"))
+    return (held.join(latest, ["url", "_order"]).dropDuplicates(["url"])
+                .select("url", "fetch_id", "fetched_at", "review_text"))
 
 
 def catalog_genre_pairs(catalog: DataFrame) -> DataFrame:

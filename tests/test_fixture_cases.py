@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import jobs
+from marquee.plans import jobs, questions
+from marquee.plans.tables import FilmTables
 from tests.fixtures import URL, write_tables
 
 
@@ -218,3 +219,24 @@ def test_dashboard_answers_equal_the_jobs(spark, root):
         direct = getattr(jobs, f"{name}_per_source")(spark, root)
         stored = store.read(f"answers_per_source/{name}")
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_review_words_from_stored_texts_equal_those_from_pages(spark):
+    root = write_tables(spark)
+    stored = FilmTables.from_dir(spark, root)
+    stored.stored["reviews"] = questions.review_corpus(stored)
+    for ask in (questions.top_review_words, questions.bottom_review_words):
+        for mode in ("pooled", "per_source"):
+            fresh = ask(FilmTables.from_dir(spark, root), mode).collect()
+            assert ask(stored, mode).collect() == fresh
+
+
+def test_bottom_review_words_values(spark):
+    t = FilmTables.from_dir(spark, write_tables(spark))
+    got = [(r.title, r.rating, r.words) for r in questions.bottom_review_words(t).collect()]
+    # Only Alpha's page was fetched.
+    assert [g[:2] for g in got] == [("Delta", 6.0), ("Beta, Inc.", 8.3), ("Alpha", 8.6)]
+    assert got[0][2] == got[1][2] == []
+    assert got[2][2][0] == "plot = 2"
+    maps = {r.title: r.words for r in questions.bottom_review_words(t, "per_source").collect()}
+    assert maps["Delta"] == {} and maps["Alpha"]["plot"] == 2

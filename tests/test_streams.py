@@ -65,12 +65,28 @@ def test_review_text_stream_keeps_latest_success(spark):
              (6, b, 429, START + dt.timedelta(days=3), None)]
     for i, batch in enumerate([first, second, third]):
         _drop(spark, batch, RAW_REVIEW_PAGES, source, f"part{i}")
-        streams.load_review_text_stream(spark, source, store, max_files=1, buckets=4)
+        streams.load_review_text_stream(spark, source, store, max_files=1)
     got = {r["url"]: (r["fetch_id"], r["review_text"])
            for r in streams.read_review_text_table(store).collect()}
     assert got == {a: (3, "the plot the plot great cast\ngreatend it's r&b - great"), b: (4, "b")}
 
 
+def test_replayed_review_batch_replaces_only_itself(spark):
+    store = _scratch_store(spark)
+    write = streams.write_latest_texts(store, "texts")
+    a, b = URL.format("a"), URL.format("b")
+    first = spark.createDataFrame([(1, a, 200, START, PAGE)], RAW_REVIEW_PAGES)
+    second = spark.createDataFrame([(2, b, 200, START, PAGE), (3, b, 503, START, None)], RAW_REVIEW_PAGES)
+    write(first, 0)
+    write(second, 1)
+    before = _rows(streams.read_review_text_table(store, "texts"))
+    # A stop after the write but before the progress is kept makes Spark run the batch again.
+    write(second, 1)
+    write(spark.createDataFrame([(4, a, 500, START, None)], RAW_REVIEW_PAGES), 2)
+    assert _rows(streams.read_review_text_table(store, "texts")) == before
+    assert {r.url for r in streams.read_review_text_table(store, "texts").collect()} == {a, b}
+
+
 def test_genre_count_stream_equals_batch_counts(spark):
     source = tempfile.mkdtemp(prefix="marquee-src-")
     store = _scratch_store(spark)
