@@ -240,3 +240,17 @@ def test_bottom_review_words_values(spark):
     assert got[2][2][0] == "plot = 2"
     maps = {r.title: r.words for r in questions.bottom_review_words(t, "per_source").collect()}
     assert maps["Delta"] == {} and maps["Alpha"]["plot"] == 2
+
+
+def test_votes_tied_at_the_maximum_all_appear(spark):
+    tied = [(t, "1990", None, "['Drama']", "7.0", None, "d", "['Ann']", "['Bob']", v, None)
+            for t, v in (("One", "500"), ("Two", "500"), ("Three", "499"))]
+    got = jobs.most_voted_with_ties(spark, write_tables(spark, catalog=tied, listing=[])).collect()
+    assert {r.title for r in got} == {"One", "Two"}
+
+
+def test_decade_range_includes_its_first_and_last_year(spark):
+    films = [(f"Y{y}", str(y), None, "['Drama']", "7.0", None, "d", "['Ann']", "['Bob']", "5", None)
+             for y in (1909, 1910, 2029, 2030)]
+    got = jobs.top_per_decade_range(spark, write_tables(spark, catalog=films, listing=[])).collect()
+    assert {r.title for r in got} == {"Y1910", "Y2029"}
