@@ -19,6 +19,7 @@ from marquee.llm import (
     packing,
     passages,
     quality,
+    rules,
     sharding,
     toxicity,
 )
@@ -109,3 +110,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of documents that an earlier document has too."""
     return passages.repeated_passages(_documents(spark, folder))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and whether the quality rules keep it."""
+    return rules.apply_rules(rules.measure(_documents(spark, folder)))
