@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    collocations,
     decontamination,
     language_model,
     lengths,
@@ -22,9 +23,12 @@ from marquee.llm import (
     rules,
     sharding,
     toxicity,
+    whitening,
 )
 from marquee.llm.labelled import labelled_sample
 
+_FINITE = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -102,9 +106,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, components counted in 256ths."""
     table = spark.read.parquet(f"{folder}/embeddings.parquet")
-    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     cells = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return metric_tree.top_k(table.filter(finite).select("vec_id", cells.alias("vector")), F.col("vec_id") % 50 == 0)
+    return metric_tree.top_k(table.filter(_FINITE).select("vec_id", cells.alias("vector")), F.col("vec_id") % 50 == 0)
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +118,21 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts of words, symbols and repeats, and whether the quality rules keep it."""
     return rules.apply_rules(rules.measure(_documents(spark, folder)))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    ranked = collocations.best(collocations.collocations(_documents(spark, folder)), 2000)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings, in 64ths, along the 32 strongest directions of their covariance, each with variance 1."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").filter(_FINITE)
+    cells = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = whitening.usable(table.select("vec_id", cells.alias("vector")))
+    model = whitening.fit(vectors)
+    return whitening.whiten(vectors, model, "vec_id").select(
+        "vec_id", "component", F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(model.identity_error).alias("identity_error"),
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +30,21 @@ def stored(frame: DataFrame) -> DataFrame:
     path = shared_folder(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``stored``, for tables that only the steps inside the block read; their files go when it ends."""
+    folder = shared_folder(spark)
+    made = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        made.append(f"{folder}/{len(made)}")
+        frame.write.parquet(made[-1])
+        return spark.read.schema(frame.schema).parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -47,7 +47,7 @@ def test_verdicts_name_the_broken_rules(judged):
     broken = {row.doc_id: set(row.broken) for row in judged if row.doc_id is not None}
     assert all(row.kept == (not row.broken) for row in judged)
     assert broken[11] == set()
-    assert broken[12] == {"symbols per word", "mean word length"}
+    assert broken[12] == {"symbols per word", "mean word length", "repeated words"}
     assert "repeated words" in broken[10] and "repeated lines" in broken[10]
     assert "words" in broken[0] and "words" in broken[13]
 
