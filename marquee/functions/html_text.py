@@ -3,11 +3,11 @@
 Spark has no HTML parser, and Spark's regular expressions cannot track
 nested ``div`` elements, entities and script content, so this is the one
 step that runs in Python: a vectorized (Arrow-batched) pandas UDF over the
-``html`` column.  The scan tokenizes markup the way the standard library's
-``html.parser`` does, in one regular-expression pass, which is about three
-times faster than driving that parser's callbacks.  Everything before
-and after it (choosing pages, normalizing, tokenizing, counting) is built
-from Spark SQL functions.
+``html`` column.  The scan reads tags, comments and script content by the
+tokenizing rules of the HTML standard, in one pass: a tag, comment or quoted
+value without an end runs to the end of the page, so no character is read
+over and over.  Everything before and after it (choosing pages, normalizing,
+tokenizing, counting) is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -29,35 +29,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REVIEW_TAG = "div"
 REVIEW_CLASS = "text show-more__control"
 
-# One pass over the markup, tokenized as the standard library's html.parser
-# does: comments, declarations and processing instructions, end tags, and
-# start tags whose quoted attribute values may hold '>'.  Repeats give nothing
-# back, so an unmatched quote costs one look ahead; such a '<' stays text.
+# Markup, in this order: a comment; a declaration, processing instruction or nameless end tag; a start
+# or end tag, in which only a value right after '=' is quoted; markup without an end, to the end of the page.
+# Repeats give nothing back, so each of them reads its characters once.
 _MARKUP = re.compile(
-    r"<!--.*?--\s*>"
-    r"|<[!?][^>]*>"
-    r"|</\s*([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"
-    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>",
-    re.S)
+    r"""<!(?=--).*?-->
+      | <(?:!(?!--) | \? | /(?![a-zA-Z]))[^>]*+>
+      | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++ | =\s*+(?:"[^"]*+" | '[^']*+' | [^\s>"'][^\s>]*+ | (?=>)))*+)>
+      | <[a-zA-Z/!?].*+""",
+    re.S | re.X)
 
-# One attribute of a start tag: name, then an optional quoted or bare value.
 _ATTRIBUTE = re.compile(
-    r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?(?:\s|/(?!>))*""")
+    r"""(?P<name>[^\s/=]++)(?:\s*+=\s*+(?:"(?P<double>[^"]*+)" | '(?P<single>[^']*+)' | (?P<bare>[^\s"']\S*+)))?""", re.X)
 
 # Elements whose content is raw text, not markup, and never counts as text.
-_RAW_TEXT_END = {name: re.compile(r"</\s*%s\s*>" % name, re.I) for name in ("script", "style")}
+_RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.I) for name in ("script", "style")}
 
 
-def _attribute(attrs: str, wanted: str) -> str | None:
+def _attribute(attributes: str, wanted: str) -> str | None:
     """The decoded value of the first attribute called ``wanted``."""
-    for m in _ATTRIBUTE.finditer(" " + attrs):
-        if m.group(1).lower() == wanted:
-            value = m.group(3)
-            if value is None:
-                return None
-            if value[:1] in ("'", '"') and value[-1:] == value[:1]:
-                value = value[1:-1]
-            return html.unescape(value) if "&" in value else value
+    for found in _ATTRIBUTE.finditer(attributes):
+        if found["name"].lower() == wanted:
+            value = found["double"] or found["single"] or found["bare"] or ""
+            return html.unescape(value)
     return None
 
 
@@ -71,49 +66,37 @@ def extract_pieces(doc: str | None, tag: str = REVIEW_TAG, cls: str = REVIEW_CLA
     """
     if doc is None:
         return None
-    pieces: list[list[str]] = []
-    # One entry per open element of ``tag``: the index of its piece, or None
-    # when it is not a matching element.
-    open_elements: list[int | None] = []
-    active = 0
-    pos = 0
-
-    def add_text(text: str) -> None:
-        if "&" in text:
-            text = html.unescape(text)
-        for index in open_elements:
-            if index is not None:
-                pieces[index].append(text)
-
-    for m in _MARKUP.finditer(doc):
-        if m.start() < pos:
-            continue
-        if active and m.start() > pos:
-            add_text(doc[pos:m.start()])
-        pos = m.end()
-        end_name, start_name = m.group(1), m.group(2)
-        if start_name is not None:
-            name = start_name.lower()
-            attrs = m.group(3)
-            self_closing = attrs.endswith("/")
-            if name in _RAW_TEXT_END:
-                if not self_closing:
-                    close = _RAW_TEXT_END[name].search(doc, pos)
-                    pos = close.end() if close else len(doc)
-            elif name == tag:
-                matching = _attribute(attrs, "class") == cls
+    texts: list[str] = []           # all text inside matching elements, in order
+    pieces: list[list[int]] = []    # where each matching element begins and ends in ``texts``
+    open_elements: list[int | None] = []    # per open element of ``tag``: its piece, None if it doesn't match
+    active = pos = 0
+    while pos < len(doc):
+        markup = _MARKUP.search(doc, pos)
+        start = markup.start() if markup else len(doc)
+        if active and start > pos:
+            texts.append(html.unescape(doc[pos:start]))
+        if markup is None:
+            break
+        pos = markup.end()
+        name = (markup["name"] or "").lower()
+        closes = bool(markup["end"])
+        closed_at_once = not closes and bool(name) and markup["attributes"].endswith("/")
+        if name in _RAW_TEXT_END and not closes and not closed_at_once:
+            raw_end = _RAW_TEXT_END[name].search(doc, pos)
+            pos = raw_end.end() if raw_end else len(doc)
+        elif name == tag:
+            if not closes:
+                matching = _attribute(markup["attributes"], "class") == cls
                 open_elements.append(len(pieces) if matching else None)
                 if matching:
-                    pieces.append([])
+                    pieces.append([len(texts), -1])
                     active += 1
-                if self_closing and open_elements.pop() is not None:
+            if (closes or closed_at_once) and open_elements:
+                piece = open_elements.pop()
+                if piece is not None:
+                    pieces[piece][1] = len(texts)
                     active -= 1
-        elif end_name is not None and end_name.lower() == tag and open_elements:
-            if open_elements.pop() is not None:
-                active -= 1
-    if active and pos < len(doc):
-        add_text(doc[pos:])
-    return ["".join(parts).strip() for parts in pieces]
+    return ["".join(texts[begin:end if end >= 0 else None]).strip() for begin, end in pieces]
 
 
 EXTRACT_TYPE = T.StructType([

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -152,14 +153,28 @@ def test_corpus_frequency_sums_counts(spark, small_dir):
     assert got == expected
 
 
-def test_unfinished_tags_take_no_time():
-    """Made-up malformed pages: unmatched quotes, tags without an end and a long run without '>'."""
-    import time
+@pytest.mark.parametrize("html, pieces", [
+    (REVIEW.format("kept <a href='no end") + REVIEW.format("lost"), ["kept"]),
+    (REVIEW.format("kept <!-- no end") + REVIEW.format("lost"), ["kept"]),
+    (REVIEW.format("kept <script>no end"), ["kept"]),
+    (REVIEW.format("it <b title=it's>is</b> so"), ["it is so"]),
+    (REVIEW.format("a<!-->b<!--->c"), ["abc"]),
+    ("<script>if (a<b && c=\"x) {}</script>" + REVIEW.format("after"), ["after"]),
+    (REVIEW.format("a </> b </3 c> d"), ["a  b  d"]),
+    ("<div a=1 class='text show-more__control' class=x>first class counts</div>", ["first class counts"]),
+])
+def test_malformed_markup_follows_the_html_standard(html, pieces):
+    assert extract_pieces(html) == pieces
 
-    from marquee.functions.html_text import _MARKUP
 
-    began = time.perf_counter()
-    for page in ("if a <b " + "x" * 20_000 + "' and more", "<div class='" + "y" * 20_000, "<a " + "z" * 1_000_000):
-        assert _MARKUP.search(page) is None
-    assert _MARKUP.search("""<div title='a > b' class="c">""").group(2) == "div"
-    assert time.perf_counter() - began < 1
+@pytest.mark.parametrize("part", [
+    "<a ", "<!-- ", "<div class='", '<div class="', "<", "</", "<!", "<?", "<a b=", "<a b= ", "<div>", "</div>", "<script>",
+    "<div class=x>y", "<a b='c'd=\"", "&", "&#", "<a  ", "=<a =", "<style", "<!--->", "--",
+])
+def test_a_megabyte_of_broken_markup_takes_under_a_second(part):
+    """Made-up malformed pages: one unfinished piece of markup over and over."""
+    for before in ("", '<div class="text show-more__control">'):
+        page = before + part * (1_000_000 // len(part))
+        began = time.perf_counter()
+        extract_pieces(page)
+        assert time.perf_counter() - began < 1
