@@ -81,7 +81,7 @@ def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_csv_export(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore.for_inputs(spark, root)
-    path = store.path("catalog_csv")
+    path = store.new_folder("catalog_csv")
     loads.export_catalog_csv(_t(spark, root).catalog, path)
     return loads.read_catalog_csv(spark, path)
 
@@ -105,7 +105,7 @@ def dashboard_refresh(spark: SparkSession, root: str, mode: str = POOLED) -> Dat
     loads.full_reload(spark, root, store)
     t = loads.stored_tables(store, spark, root)
     # The reload has just parsed the pages that the word questions ask for.
-    t.stored["reviews"] = store.read("reviews")
+    t.stored["reviews"] = loads.stored_reviews(store)
     # Per-film ratings and votes feed several answers: store them once.
     for name, build in (("film_ratings", questions.film_ratings), ("film_votes", questions.film_votes)):
         key = f"{name}_{mode}"
@@ -371,7 +371,7 @@ def approx_corpus_top_words(spark: SparkSession, root: str) -> DataFrame:
 def listing_stream_load(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore.for_inputs(spark, root)
     streams.load_listing_stream(spark, table_path(root, "genre_listing"), store)
-    return store.read("listing_stream")
+    return streams.read_listing_table(store)
 
 
 def review_pages_stream_text(spark: SparkSession, root: str) -> DataFrame:

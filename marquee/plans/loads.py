@@ -1,9 +1,8 @@
 """Load jobs: clean the raw tables and keep them as stored Parquet tables.
 
-Each load overwrites its table, so a rerun, or a run after one that stopped
-midway, leaves exactly the rows of one clean run.  The review corpus is the
-one table that grows by appends; an append adds only picks the table does
-not hold yet.  Stored tables also cut the lineage: questions answered over
+Each load replaces its table in one step, so a rerun, or a run after one that
+stopped midway, leaves exactly the rows of one clean run.  The review corpus is
+the one table that grows by appends; a pick that comes again replaces its row.  Stored tables also cut the lineage: questions answered over
 them start from the Parquet files, not from the raw text.
 """
 
@@ -72,22 +71,27 @@ def load_pooled(store: TableStore) -> DataFrame:
 def load_reviews(
     spark: SparkSession, root: str, store: TableStore, *, replace: bool = False, k: int = 10
 ) -> DataFrame:
-    """Store the texts of the current review corpus picks and return them.
+    """Append the texts of the current review corpus picks to the stored reviews and return them.
 
     Picks and pages come from the raw tables, so a changed listing or a later
-    fetch shows at once.  Rows of earlier picks stay in the stored table; those
-    of current picks are replaced.  ``replace=True`` drops the earlier ones.
+    fetch shows at once.  A pick that is stored already is replaced by its new
+    row, so a rerun stores each pick once; ``stored_reviews`` reads them all.
+    ``replace=True`` drops the earlier ones.
     """
     listing = cleaning.listing_clean(read_raw(spark, root, "genre_listing"))
     corpus = reviews.review_corpus(listing, read_raw(spark, root, "review_pages"), k)
-    corpus = corpus.select(*REVIEWS_COLUMNS)
-    current = store.overwrite(corpus, "reviews_current")
-    if replace or not store.exists("reviews"):
-        return _report("reviews", store.overwrite(current, "reviews"))
-    earlier = store.read("reviews").join(current.select(*REVIEW_KEY), list(REVIEW_KEY), "left_anti")
-    merged = store.overwrite(earlier.select(*REVIEWS_COLUMNS).unionByName(current), "reviews_merged")
-    store.overwrite(merged, "reviews")
-    return _report("reviews", current)
+    current = store.overwrite(corpus.select(*REVIEWS_COLUMNS), "reviews_current")
+    if replace:
+        store.overwrite(current, "reviews")
+    else:
+        store.append(current, "reviews", REVIEW_KEY)
+    _report("reviews", stored_reviews(store))
+    return current
+
+
+def stored_reviews(store: TableStore) -> DataFrame:
+    """Every pick of all review corpus loads, with its latest text."""
+    return store.read_latest("reviews", REVIEW_KEY)
 
 
 def stored_tables(store: TableStore, spark: SparkSession, root: str) -> FilmTables:
@@ -122,7 +126,7 @@ def full_reload(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
         ("listing", store.read("listing")),
         ("pooled", store.read("pooled")),
         ("review_pages", read_raw(spark, root, "review_pages")),
-        ("reviews", store.read("reviews")),
+        ("reviews", stored_reviews(store)),
     ])
 
 

@@ -10,10 +10,10 @@ writes a stored table:
   row.  Late rows are always taken, so the deduplication state is never
   expired; it holds one digest per distinct row, in the RocksDB state store
   unless the session names another provider.
-* ``load_review_text_stream`` writes each micro-batch once, under its own
-  number, with the latest successful fetch of each URL.  Earlier batches are
-  never rewritten and a replayed batch replaces only itself; reading the table
-  picks each URL's latest text over all batches.
+* ``load_review_text_stream`` appends each micro-batch once, under its own
+  number, with the latest successful fetch of each URL; a replayed batch counts
+  once.  Reading the table picks each URL's latest text over all batches, and
+  the store merges the batches into one version every so often.
 * ``update_genre_counts_stream`` counts, per genre, the distinct listing
   films the fixed catalog does not already give that genre.  Adding the
   catalog's own counts gives distinct films per genre over both sources.
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -101,11 +101,20 @@ def load_listing_stream(
     return _start(spark, query, trigger_once)
 
 
+def read_listing_table(store: TableStore, table: str = "listing_stream") -> DataFrame:
+    """The clean listing as loaded so far."""
+    return store.spark.read.parquet(store.path(table))
+
+
+def _fetch_order() -> Column:
+    return fetch_order(F.col("fetched_at"), F.col("fetch_id"))
+
+
 def write_latest_texts(store: TableStore, table: str):
-    """foreachBatch function: write a batch's latest text per URL under the batch's number."""
+    """foreachBatch function: append a batch's latest text per URL under the batch's number."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        chosen_texts(batch).write.mode("overwrite").parquet(f"{store.path(table)}/batch={batch_id}")
+        store.append(chosen_texts(batch), table, ["url"], newest=_fetch_order(), number=batch_id)
 
     return write
 
@@ -129,10 +138,7 @@ def load_review_text_stream(
 
 def read_review_text_table(store: TableStore, table: str = "review_text_batches") -> DataFrame:
     """The latest text of each URL over all batches: url, fetch_id, fetched_at, review_text."""
-    held = store.read(table).withColumn("_order", fetch_order(F.col("fetched_at"), F.col("fetch_id")))
-    latest = held.groupBy("url").agg(F.max("_order").alias("_order"))
-    return (held.join(latest, ["url", "_order"]).dropDuplicates(["url"])
-                .select("url", "fetch_id", "fetched_at", "review_text"))
+    return store.read_latest(table, ["url"], _fetch_order())
 
 
 def catalog_genre_pairs(catalog: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def update_genre_counts_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Complete mode: every batch carries all genres, so the table is replaced.
-        batch.write.mode("overwrite").parquet(store.path(table))
+        store.overwrite(batch, table)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", store.checkpoint_path(table)))

@@ -46,10 +46,10 @@ def test_listing_stream_equals_batch_load_after_restarts(spark):
         streams.load_listing_stream(spark, source, store, max_files=1)
     every = [r for b in batches for r in b]
     expected = cleaning.listing_clean(spark.createDataFrame(every, RAW_LISTING))
-    assert _rows(store.read("listing_stream")) == _rows(expected)
+    assert _rows(streams.read_listing_table(store)) == _rows(expected)
     # A rerun with nothing new changes nothing.
     streams.load_listing_stream(spark, source, store)
-    assert store.read("listing_stream").count() == expected.count()
+    assert streams.read_listing_table(store).count() == expected.count()
 
 
 def test_review_text_stream_keeps_latest_success(spark):
