@@ -28,9 +28,9 @@ from marquee.llm.shared import passing_tables, stored
 from marquee.llm.word_index import Phrases, WordIndex, transform
 from marquee.llm.words import WordBlock, mix, word_blocks
 
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 FILTER_BITS = 26
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 1 << 20
 _SHIFT = 7
 _KEY = ["lang", "phrase"]
 
@@ -111,7 +111,7 @@ def _shards(docs: DataFrame, frequent: PhraseFilter, longest: int, shard_words:
         waiting, size = [], 0
         for block, keys, _, _ in _blocks(batches):
             # Words next to each other in one piece of one row, both frequent; key 0 parts the runs.
-            piece = np.cumsum(block.data == 10)[block.starts] if len(keys) else np.zeros(0, int)
+            piece = np.cumsum(block.data == 10, dtype=np.int32)[block.starts] if len(keys) else np.zeros(0, int)
             known = frequent.holds(keys[:, None])
             joined = np.zeros(len(keys) + 1, bool)
             joined[1:-1] = (piece[1:] == piece[:-1]) & (np.diff(block.row_of_word()) == 0) & known[1:] & known[:-1]
