@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import passing_tables, stored
+from marquee.llm.shared import passing_tables, rows_per_batch, stored
 from marquee.llm.word_index import Phrases, WordIndex, transform
 from marquee.llm.words import WordBlock, mix, word_blocks
 
@@ -186,7 +186,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sh
         for length in range(2, longest + 1):
             keys = [f"w{k}" for k in range(length)]
             summed = _phrases(shards, filters).groupBy(*keys).agg(F.sum("f").alias("f"))
-            found = keep(summed.filter(F.col("f") >= min_count))
+            with rows_per_batch(spark, 1):  # a row is a whole shard
+                found = keep(summed.filter(F.col("f") >= min_count))
             levels.append(_spelt(found, words, length))
             filters.append(PhraseFilter(found, length))
         return stored(reduce(DataFrame.unionByName, levels))
