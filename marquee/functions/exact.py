@@ -63,6 +63,19 @@ def mean_tenths(total: Column, count: Column, mode: str) -> Column:
     return from_tenths(round_ratio(total, count, mode))
 
 
+def weighted_by_log10(total: Column, count: Column, weight: Column, mode: str) -> Column:
+    """(total / count) tenths times log10(weight), rounded to one decimal, as a double.
+
+    Only a power of ten has a rational logarithm, so only there the product can be a
+    tie; it is rounded from whole numbers.  ``weight`` is a positive whole number.
+    """
+    _check_mode(mode)
+    digits = weight.cast("string")
+    exact = round_ratio(total * (F.length(digits) - 1), count, mode)
+    near = (F.round if mode == HALF_UP else F.bround)(total / (count * 10.0) * F.log10(weight), 1)
+    return F.when(digits.rlike("^10*$"), from_tenths(exact)).otherwise(near)
+
+
 def exact_ratio(num: Column, den: Column) -> Column:
     """num / den as decimal(38,18): the per-group mean kept for a mean of means."""
     return num.cast("decimal(20,0)") / den.cast("decimal(20,0)")

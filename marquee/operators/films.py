@@ -92,7 +92,10 @@ def film_ratings_per_source(catalog: DataFrame, listing: DataFrame) -> DataFrame
 
 
 def film_rating_and_votes(pooled_rows: DataFrame) -> DataFrame:
-    """``film_ratings`` and ``film_votes`` from one grouping of the pooled rows."""
+    """``film_ratings`` and ``film_votes`` from one grouping of the pooled rows.
+
+    ``tenths`` and ``ratings`` are the sum and number of the film's ratings.
+    """
     t = tenths(F.col("rating"))
     agg = pooled_rows.groupBy(*FILM_KEY).agg(
         F.sum(t).alias("s"), F.count(t).alias("n"),
@@ -103,6 +106,7 @@ def film_rating_and_votes(pooled_rows: DataFrame) -> DataFrame:
         mean_tenths(F.col("s"), F.col("n"), HALF_EVEN).alias("rating"),
         F.when(F.col("n") > 0, F.col("s") / (F.col("n") * 10.0)).alias("rating_mean"),
         F.greatest("v", "r").alias("votes"),
+        F.col("s").alias("tenths"), F.col("n").alias("ratings"),
     )
 
 

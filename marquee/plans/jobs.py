@@ -17,6 +17,9 @@ from marquee.operators.cast import director_film_stats as _director_film_stats
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.operators.genres import films_per_decade_genre, films_per_genre_pair
 from marquee.operators.history import rating_history
+from marquee.operators.matching import near_title_matches as _near_title_matches
+from marquee.operators.refetch import refetch_queue
+from marquee.operators.separation import actor_separation as _actor_separation
 from marquee.plans import loads, questions
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_COLUMNS, LISTING_COLUMNS
@@ -154,6 +157,17 @@ def listing_snapshot_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return films.snapshot_conflicts(_t(spark, root).listing_view(*cols))
 
 
+def near_title_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Listing films that miss their catalog film by the title's case or white space alone."""
+    t = _t(spark, root)
+    return _near_title_matches(t.catalog_with_repeats("title", "year"), t.listing_with_repeats("title", "year"))
+
+
+def actor_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Links of shared films between each actor and the most prolific one."""
+    return _actor_separation(_t(spark, root).catalog_view("stars"), TableStore.for_inputs(spark, root))
+
+
 # The dashboard questions -----------------------------------------------------
 
 def common_films(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +334,12 @@ def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     return reviews.page_lookup(t.listing_with_repeats("review_url"), t.pages)
 
 
+def review_refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Review pages due for a fetch: never fetched with success, or with new reviews since."""
+    t = _t(spark, root)
+    return refetch_queue(t.raw_listing, t.pages)
+
+
 def review_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """Fetch attempts per day and status of the review page log."""
     return reviews.fetch_health(read_raw(spark, root, "review_pages"))

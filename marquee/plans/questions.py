@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.exact import HALF_EVEN, HALF_UP, mean_tenths, tenths
+from marquee.functions.exact import HALF_EVEN, HALF_UP, mean_tenths, tenths, weighted_by_log10
 from marquee.functions.parse import decade_of
 from marquee.functions.text import ANY_WHITE_SPACE, SINGLE_SPACE
 from marquee.operators import cast, films, genres, reviews
@@ -142,10 +142,10 @@ def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame
     if mode == POOLED:
         rows = t.pooled_view("title", "year", "rating", "votes", "num_raters")
         scored = (films.film_rating_and_votes(rows)
-                   .select(*FILM_KEY, F.col("rating_mean").alias("rating"), "votes")
+                   .select(*FILM_KEY, F.col("rating_mean").alias("rating"), "votes", "tenths", "ratings")
                    .where(F.col("rating").isNotNull() & (F.col("votes") > 0))
-                   .withColumn("weighted_rating",
-                               F.bround(F.col("rating") * F.log10(F.col("votes")), 1)))
+                   .withColumn("weighted_rating", weighted_by_log10(
+                       F.col("tenths"), F.col("ratings"), F.col("votes"), HALF_EVEN)))
         order = [F.col("weighted_rating").desc(), F.col("rating").desc(), *_by_film()]
     else:
         r = film_ratings(t, PER_SOURCE)
@@ -153,8 +153,8 @@ def weighted_rating(t: FilmTables, mode: str = POOLED, k: int = 10) -> DataFrame
         # All pairs of a film's rating entries and vote entries: a handful per film.
         scored = (r.join(v, FILM_KEY)
                    .where(F.col("rating").isNotNull() & (F.col("votes") > 0))
-                   .withColumn("weighted_rating",
-                               F.round(F.col("rating") * F.log10(F.col("votes")), 1)))
+                   .withColumn("weighted_rating", weighted_by_log10(
+                       tenths(F.col("rating")), F.lit(1), F.col("votes"), HALF_UP)))
         order = [F.col("weighted_rating").desc(), *_by_film(), F.col("rating").asc(),
                  F.col("votes").asc()]
     out = scored.select("title", "year", "weighted_rating", "rating", "votes")

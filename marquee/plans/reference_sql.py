@@ -343,14 +343,14 @@ GROUP BY title, year HAVING count(num_reviews) > 0
 ORDER BY num_reviews DESC, title, year LIMIT 1""")
 
 WEIGHTED_RATING_SQL = _q(f"""
-SELECT title, year, {_half_even_double('r.rating_mean * log10(v.votes)')} AS weighted_rating,
+SELECT title, year, {_half_even_double('round(r.rating_mean * log10(v.votes), 12)')} AS weighted_rating,
        r.rating_mean AS rating, v.votes
 FROM film_ratings r JOIN film_votes v USING (title, year)
 WHERE r.rating_mean IS NOT NULL AND v.votes > 0
 ORDER BY weighted_rating DESC, rating DESC, title, year LIMIT 10""")
 
 WEIGHTED_RATING_PER_SOURCE_SQL = _q(f"""
-SELECT title, year, {_half_up_double('r.rating * log10(v.votes)')} AS weighted_rating,
+SELECT title, year, {_half_up_double('round(r.rating * log10(v.votes), 12)')} AS weighted_rating,
        r.rating, v.votes
 FROM film_ratings_ps r JOIN film_votes_ps v USING (title, year)
 WHERE r.rating IS NOT NULL AND v.votes > 0
@@ -496,6 +496,29 @@ WINDOW w AS (PARTITION BY title, year
              ORDER BY scraped_at NULLS FIRST, num_raters NULLS FIRST, rating NULLS FIRST)"""
 
 
+# Every character with the Unicode property White_Space.
+_ANY_SPACE = r"[\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+NEAR_TITLE_MATCHES_SQL = _q(f"""
+SELECT DISTINCT l.title AS listing_title, c.title AS catalog_title, l.year
+FROM listing l JOIN catalog c
+  ON c.year = l.year AND regexp_replace(lower(c.title), '{_ANY_SPACE}', '', 'g')
+                       = regexp_replace(lower(l.title), '{_ANY_SPACE}', '', 'g')
+WHERE (l.title, l.year) NOT IN (SELECT (title, year) FROM catalog)""")
+
+REVIEW_REFETCH_QUEUE_SQL = f"""
+SELECT * FROM (
+  SELECT l.url AS review_url, f.fetched AS last_fetched_at, max(l.n) AS num_reviews,
+         CASE WHEN f.fetched IS NOT NULL THEN
+           coalesce(max(l.n) FILTER (l.at <= f.fetched), min(l.n) FILTER (l.at > f.fetched)) END AS reviews_at_fetch
+  FROM (SELECT review_url AS url, scraped_at AS at, {_whole('num_reviews')} AS n FROM genre_listing
+        WHERE name IS NOT NULL AND {_year('year')} IS NOT NULL) l
+  LEFT JOIN (SELECT url, max(fetched_at) AS fetched FROM review_pages WHERE status = 200 GROUP BY url) f
+    ON f.url = l.url
+  GROUP BY l.url, f.fetched) q
+WHERE last_fetched_at IS NULL OR num_reviews > reviews_at_fetch"""
+
+
 def _unreadable(source: str, table: str, column: str, parsed: str) -> str:
     return (f"SELECT '{source}' AS source, '{column}' AS column_name, {column} AS value, "
             f"count(*) AS row_count FROM {table} "
@@ -573,4 +596,6 @@ REFERENCE_SQL = {
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,
     "film_rating_history": FILM_RATING_HISTORY_SQL,
     "load_rejects": LOAD_REJECTS_SQL,
+    "near_title_matches": NEAR_TITLE_MATCHES_SQL,
+    "review_refetch_queue": REVIEW_REFETCH_QUEUE_SQL,
 }
