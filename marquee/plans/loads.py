@@ -19,7 +19,15 @@ from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_CSV, REVIEWS_COLUMNS
 from marquee.sources.store import TableStore
-from marquee.sources.tables import read_csv, read_listing_csv, read_raw, write_csv
+from marquee.sources.tables import (
+    BAD_RECORD,
+    SOURCE_PATH,
+    cell_count,
+    read_csv,
+    read_listing_csv,
+    read_raw,
+    write_csv,
+)
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +56,20 @@ def load_listing(spark: SparkSession, root: str, store: TableStore, mode: str =
 
 
 def load_listing_csv(paths: str | Sequence[str], store: TableStore) -> DataFrame:
-    """Replace the stored clean listing with the rows of delivered CSV files."""
-    raw = read_listing_csv(store.spark, paths)
-    return _report("listing", store.overwrite(cleaning.listing_clean(raw), LISTING_TABLE[POOLED]))
+    """Replace the stored clean listing with the good records of delivered CSV files.
+
+    Bad records go to the stored table ``listing_quarantine`` as often as they are
+    delivered: source_path, cell_count, name, year (the first two cells) and record
+    (the raw text).
+    """
+    # Stored first: files with line breaks inside cells are slow to parse, and both tables need them.
+    records = store.overwrite(read_listing_csv(store.spark, paths), "listing_records")
+    bad = records.where(F.col(BAD_RECORD).isNotNull())
+    quarantine = bad.select(SOURCE_PATH, cell_count(F.col(BAD_RECORD)).alias("cell_count"), "name", "year",
+                            F.col(BAD_RECORD).alias("record"))
+    _report("listing_quarantine", store.overwrite(quarantine, "listing_quarantine"))
+    good = _report("good records", records.where(F.col(BAD_RECORD).isNull()))
+    return _report("listing", store.overwrite(cleaning.listing_clean(good), LISTING_TABLE[POOLED]))
 
 
 def load_rejects(spark: SparkSession, root: str, store: TableStore) -> DataFrame:

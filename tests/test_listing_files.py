@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marquee.operators.history import rating_history
 from marquee.plans import jobs, loads
 from marquee.schemas import LISTING_CSV, RAW_LISTING
 from marquee.sources.store import TableStore
-from marquee.sources.tables import read_listing_csv
+from marquee.sources.tables import read_csv, read_listing_csv
 from tests.fixtures import LISTING, START, write_tables
 
 HEADER = ",".join(LISTING_CSV.names)
@@ -29,6 +31,29 @@ def test_quoted_and_unquoted_files_load_as_one_listing(spark, tmp_path):
     assert read_listing_csv(spark, str(tmp_path / "Crime.csv")).count() == 3
 
 
+def test_bad_records_go_to_quarantine_and_the_rest_loads(spark, tmp_path):
+    """Made-up records with a cell too few or too many, line breaks and quotes inside cells, one of them delivered twice."""
+    good = 'Alpha,1994,R,2h,Drama; ,1 May 1994,8.6,20,1,u'
+    short, long = '"Short, ""S""\nfilm",1999', 'Long,1994,R,2h,"Drama; Crime; ",,8,"1,2",u,u,u'
+    (tmp_path / "Drama.csv").write_text("\n".join([HEADER, short, good, long, good, long]) + "\n", encoding="utf-8")
+    (tmp_path / "Crime.csv").write_text("\n".join([HEADER, ",", good.replace("Alpha", "Beta"), "Lone"]), encoding="utf-8")
+    store = TableStore(spark, str(tmp_path / "store"))
+    got = loads.load_listing_csv([str(tmp_path / "Drama.csv"), str(tmp_path / "Crime.csv")], store)
+    assert sorted(r.title for r in got.collect()) == ["Alpha", "Beta"]
+    held = [(r.source_path.rsplit("/", 1)[1], r.cell_count, r.name, r.year, r.record) for r in store.read("listing_quarantine").collect()]
+    assert sorted(held, key=str) == sorted([
+        ("Drama.csv", 2, 'Short, "S"\nfilm', "1999", short), *[("Drama.csv", 11, "Long", "1994", long)] * 2,
+        ("Crime.csv", 2, None, None, ","), ("Crime.csv", 1, "Lone", None, "Lone")], key=str)
+
+
+def test_any_csv_can_keep_its_bad_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,t\n1,x\nnone,y\n2\n3,z,z\n", encoding="utf-8")
+    got = read_csv(spark, str(tmp_path / "a.csv"), "n int, t string", keep_bad=True).select("n", "t", "bad_record")
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, "x", None), (2, None, "2"), (3, "z", "3,z,z"), (None, "y", "none,y")]
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_csv(spark, str(tmp_path / "a.csv"), "n int, t string").collect()
+
+
 def test_history_counts_on_over_days(spark):
     def at(hours, raters, rating="8"):
         return LISTING[0][:6] + (rating, raters) + LISTING[0][8:-1] + (hours if hours is None else START + dt.timedelta(hours=hours),)
