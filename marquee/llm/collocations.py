@@ -28,9 +28,11 @@ from marquee.llm.shared import passing_tables, rows_per_batch, stored
 from marquee.llm.word_index import Phrases, WordIndex, transform
 from marquee.llm.words import WordBlock, mix, word_blocks
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 FILTER_BITS = 26
 _BLOCK_BYTES = 1 << 20
+_BATCH_TEXTS = 1000
+_BATCH_PHRASES = 1 << 16
 _SHIFT = 7
 _KEY = ["lang", "phrase"]
 
@@ -147,7 +149,8 @@ def _phrases(shards: DataFrame, frequent: list[PhraseFilter]) -> DataFrame:
                     if n < length:
                         likely &= frequent[n - 1].holds(words)
                     found = found[likely]
-                yield _batch(names, found)
+                for first in range(0, len(found.sizes), _BATCH_PHRASES):
+                    yield _batch(names, found[first : first + _BATCH_PHRASES])
 
     schema = ", ".join(f"w{k} long" for k in range(length)) + ", f long"
     return shards.mapInArrow(count, schema)
@@ -177,7 +180,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sh
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    with passing_tables(spark) as keep:
+    with passing_tables(spark) as keep, rows_per_batch(spark, _BATCH_TEXTS):
         counted = texts.mapInArrow(_count_words, "lang string, phrase string, w0 long, f long")
         words = keep(counted.groupBy("lang", "phrase", "w0").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
         filters = [PhraseFilter(words.filter("phrase <> ''"), 1)]

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, tex
                     if not n or name in sent or not batch.column(0)[i].is_valid:
                         rows.append((name, n, None, None))
                         continue
-                    if len(sent) < 1_000_000:
+                    if len(sent) < 250_000:
                         sent.add(name)
                     sketch = _sketch(s)
                     if len(ordered):
@@ -178,9 +178,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = SHINGLE, tex
     copies = usable.join(usable.groupBy("name").agg(F.min("doc_id").alias("b")), "name").filter("doc_id > b")
     links = stored(copies.select(F.col("doc_id").alias("a"), "b").distinct())
 
-    # A region with one member has nothing to compare.
-    split = members.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot < last")
-    regions = stored(members.join(split.select("shingle", "pivot"), "shingle"))
+    # A region with one member has nothing to compare.  Near copies share many rare shingles: of all regions with the
+    # same members one is enough, with the most that each member can still share.
+    region = Window.partitionBy("shingle")
+    shared = members.select(
+        "*",
+        F.min("doc_id").over(region).alias("pivot"),
+        F.max("doc_id").over(region).alias("last"),
+        F.bit_xor(F.xxhash64("doc_id")).over(region).alias("all"),
+    ).filter("pivot < last")
+    same = F.xxhash64("all", "pivot", "last").alias("shingle")
+    regions = stored(shared.groupBy(same, "pivot", "doc_id").agg(F.max("n").alias("n"), F.max("left").alias("left")))
     known = None
     for turn in range(_PIVOTS + 1):
         if turn < _PIVOTS:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import stored
 from marquee.llm.words import bare_words, hash_words, word_blocks
 
 ORDER = 3
@@ -71,6 +72,11 @@ class Model:
     slope: float
     shift: float
 
+    @property
+    def tells_apart(self) -> bool:
+        """False if the labels gave nothing to learn from; every text then has the same score."""
+        return bool(self.weights.any())
+
 
 class _Matcher:
     """Best matches of texts with the landmarks; words met before are looked up in a cache of fixed size."""
@@ -129,17 +135,6 @@ class _Matcher:
             yield np.stack([best, often / (np.diff(block.bounds)[:, None] / _SPAN + 1)], axis=1)
 
 
-_MATCHERS: dict[bytes, _Matcher] = {}
-
-
-def _matcher(marks: np.ndarray, scale: np.ndarray) -> _Matcher:
-    key = marks.tobytes()
-    if key not in _MATCHERS:
-        _MATCHERS.clear()
-        _MATCHERS[key] = _Matcher(marks, scale)
-    return _MATCHERS[key]
-
-
 def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
     """Words and word beginnings that tell toxic texts from others, each unlike those chosen before it."""
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
@@ -149,7 +144,7 @@ def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     gain = F.col("toxic") * F.log((F.col("toxic") + 0.5 * share) / ((F.col("all") + 0.5) * max(share, 1e-9)))
     top = [_START + r.word.encode() for r in seen.filter("toxic > 0").orderBy(F.desc(gain), "word").limit(20 * count).collect()]
-    letters = _letters(top or [_START], _MARK + 1)
+    letters = _letters(top or [_START + b"none"], _MARK + 1)
     near = kernel(letters, letters)
     near = near / np.sqrt(np.outer(near.diagonal(), near.diagonal()))
     chosen: list[int] = []
@@ -186,14 +181,16 @@ def _calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(sample: DataFrame, landmarks: int = 40) -> Model:
-    """Fit on (text, label) rows.  Without rows of both labels every score is the share of label 1."""
+    """Fit on (text, label) rows.  Without rows of both labels every score is the same, and ``tells_apart`` is false."""
+    sample = stored(sample.select("text", "label"))
     marks = _landmarks(sample, landmarks)
     own = kernel(marks, marks)
     scale = own.diagonal().copy()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _Matcher(marks, scale)
         for batch in batches:
-            rows = np.concatenate([*_matcher(marks, scale).match(batch.column(0)), np.zeros((0, 2, len(marks)), np.float32)])
+            rows = np.concatenate([*matcher.match(batch.column(0)), np.zeros((0, 2, len(marks)), np.float32)])
             rows = rows.reshape(len(rows), -1)
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float32())), batch.column(1)], names=["x", "label"])
 
@@ -210,23 +207,31 @@ def train(sample: DataFrame, landmarks: int = 40) -> Model:
     return Model(marks, scale, root, weights, bias, slope, shift)
 
 
-def score(docs: DataFrame, model: Model, text: str = "text", keep: list[Column | str] = ("doc_id",)) -> DataFrame:
+def score(
+    docs: DataFrame, model: Model, text: str = "text", keep: list[Column | str] = ("doc_id",), below: float | None = None
+) -> DataFrame:
     """Add ``score``, the probability that a whole text is toxic, to the columns in ``keep``.
 
-    A null or empty text matches no landmark and gets the score of such texts.
+    A null or empty text matches no landmark and gets the score of such texts.  A kept
+    column that is called ``score`` gives way to it.  With ``below``, only rows with a
+    lower score are returned.
     """
-    rows = docs.select(F.col(text).cast("string").alias("_text"), *keep)
-    kept = rows.schema.fields[1:]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "score double"])
+    held = any(isinstance(c, str) and c == text for c in keep)  # then it goes to Python once
+    rows = docs.select(*keep, *([] if held else [F.col(text).cast("string").alias("_text")])).drop("score")
+    fields = [f for f in rows.schema.fields if f.name != "_text"]
+    place = rows.columns.index(text if held else "_text")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "score double"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _Matcher(model.marks, model.scale)
         for batch in batches:
             first = 0
-            for best in _matcher(model.marks, model.scale).match(batch.column(0)):
+            for best in matcher.match(batch.column(place)):
                 margin = (best @ model.root).reshape(len(best), -1) @ model.weights + model.bias
                 p = 1 / (1 + np.exp(-np.clip(model.slope * margin + model.shift, -30, 30)))
                 part = batch.slice(first, len(best))
                 first += len(best)
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(p, pa.float64())], names=[*(f.name for f in kept), "score"])
+                found = pa.RecordBatch.from_arrays([*part.columns[: len(fields)], pa.array(p)], names=[*(f.name for f in fields), "score"])
+                yield found if below is None else found.filter(pa.array(p < below))
 
     return rows.mapInArrow(run, schema)

@@ -39,7 +39,7 @@ class Phrases:
     starts: tuple[np.ndarray, np.ndarray]
     sizes: np.ndarray
 
-    def __getitem__(self, which: np.ndarray) -> "Phrases":
+    def __getitem__(self, which: np.ndarray | slice) -> "Phrases":
         return Phrases(self.words[which], (self.starts[0][which], self.starts[1][which]), self.sizes[which])
 
 
