@@ -16,6 +16,7 @@ as ``und``.  Repeated rows count each time.  Other columns play no part.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -91,6 +92,12 @@ class PhraseFilter:
         for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
             self.bits[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, np.uint8)
 
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits, 1)  # few bits are set, and every task gets a copy
+
+    def __setstate__(self, state: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(state), np.uint8)
+
     def holds(self, phrases: np.ndarray) -> np.ndarray:
         """Whether each row of word keys may be a phrase put in."""
         place = np.zeros(len(phrases), np.uint64)
@@ -100,60 +107,54 @@ class PhraseFilter:
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _shards(docs: DataFrame, frequent: PhraseFilter, longest: int, shard_words: int) -> DataFrame:
-    """One row per shard: the keys of its words and both transforms of its word sequence."""
-
-    def row(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, ids = np.unique(np.concatenate([*parts, np.zeros(1, np.uint64)]), return_inverse=True)
-        ids = ids.astype(np.int32)
-        columns = [keys, *(transform(x, longest - 1).astype(np.int32) for x in (ids, ids[::-1]))]
-        return pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], ["keys", "before", "after"])
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for block, keys, _, _ in _blocks(batches):
-            # Words next to each other in one piece of one row, both frequent; key 0 parts the runs.
-            piece = np.cumsum(block.data == 10, dtype=np.int32)[block.starts] if len(keys) else np.zeros(0, int)
-            known = frequent.holds(keys[:, None])
-            joined = np.zeros(len(keys) + 1, bool)
-            joined[1:-1] = (piece[1:] == piece[:-1]) & (np.diff(block.row_of_word()) == 0) & known[1:] & known[:-1]
-            used = np.flatnonzero(joined[1:] | joined[:-1])
-            heads = np.flatnonzero(~joined[:-1][used])
-            waiting.append(np.insert(keys[used], heads, np.uint64(0)))
-            size += len(waiting[-1])
-            if size >= shard_words:
-                yield row(waiting)
-                waiting, size = [], 0
-        if size:
-            yield row(waiting)
-
-    return docs.mapInArrow(build, "keys binary, before binary, after binary")
-
-
-def _phrases(shards: DataFrame, frequent: list[PhraseFilter]) -> DataFrame:
-    """Counts per shard of all phrases one word longer than those of the last filter."""
+def _shards(
+    batches: Iterator[pa.RecordBatch], frequent: PhraseFilter, shard_words: int
+) -> Iterator[np.ndarray]:
+    """The keys of the words that can be part of a frequent phrase, about ``shard_words`` at a time; key 0 parts the runs."""
+    waiting, size = [np.zeros(1, np.uint64)], 0
+    for block, keys, _, _ in _blocks(batches):
+        # Words next to each other in one piece of one row, both frequent.
+        piece = np.cumsum(block.data == 10, dtype=np.int32)[block.starts]
+        known = frequent.holds(keys[:, None])
+        joined = np.zeros(len(keys) + 1, bool)
+        joined[1:-1] = (piece[1:] == piece[:-1]) & (np.diff(block.row_of_word()) == 0) & known[1:] & known[:-1]
+        used = np.flatnonzero(joined[1:] | joined[:-1])
+        waiting.append(np.insert(keys[used], np.flatnonzero(~joined[:-1][used]), np.uint64(0)))
+        size += len(waiting[-1])
+        if size >= shard_words:
+            yield np.concatenate(waiting)
+            waiting, size = waiting[:1], 0
+    if size:
+        yield np.concatenate(waiting)
+
+
+def _phrases(docs: DataFrame, frequent: list[PhraseFilter], shard_words: int) -> DataFrame:
+    """Counts per shard of all phrases one word longer than those of the last filter.
+
+    An index takes less time to build than to store and send to Python again, so each length builds its own.
+    """
     length = len(frequent) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, before, after in zip(*batch.columns):
-                names = np.frombuffer(keys.as_buffer(), np.uint64)
-                index = WordIndex(*(np.frombuffer(c.as_buffer(), np.int32) for c in (before, after)))
-                found = index.single_words()
-                for n in range(2, length + 1):
-                    left = n % 2 == 1
-                    found = index.extend(found, left)
-                    words = names[found.words]
-                    # The part with the old words is known; the other one holds the new word.
-                    likely = frequent[n - 2].holds(words[:, :-1] if left else words[:, 1:])
-                    if n < length:
-                        likely &= frequent[n - 1].holds(words)
-                    found = found[likely]
-                for first in range(0, len(found.sizes), _BATCH_PHRASES):
-                    yield _batch(names, found[first : first + _BATCH_PHRASES])
+        for shard in _shards(batches, frequent[0], shard_words):
+            names, ids = np.unique(shard, return_inverse=True)
+            ids = ids.astype(np.int32)
+            index = WordIndex(transform(ids, length - 1), transform(ids[::-1], length - 1))
+            found = index.single_words()
+            for n in range(2, length + 1):
+                left = n % 2 == 1
+                found = index.extend(found, left)
+                words = names[found.words]
+                # The part with the old words is known; the other one holds the new word.
+                likely = frequent[n - 2].holds(words[:, :-1] if left else words[:, 1:])
+                if n < length:
+                    likely &= frequent[n - 1].holds(words)
+                found = found[likely]
+            for first in range(0, len(found.sizes), _BATCH_PHRASES):
+                yield _batch(names, found[first : first + _BATCH_PHRASES])
 
     schema = ", ".join(f"w{k} long" for k in range(length)) + ", f long"
-    return shards.mapInArrow(count, schema)
+    return docs.mapInArrow(count, schema)
 
 
 def _batch(names: np.ndarray, found: Phrases) -> pa.RecordBatch:
@@ -184,13 +185,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sh
         counted = texts.mapInArrow(_count_words, "lang string, phrase string, w0 long, f long")
         words = keep(counted.groupBy("lang", "phrase", "w0").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
         filters = [PhraseFilter(words.filter("phrase <> ''"), 1)]
-        shards = keep(_shards(texts, filters[0], longest, shard_words))
         levels = [words.select(*_KEY, "f")]
         for length in range(2, longest + 1):
             keys = [f"w{k}" for k in range(length)]
-            summed = _phrases(shards, filters).groupBy(*keys).agg(F.sum("f").alias("f"))
-            with rows_per_batch(spark, 1):  # a row is a whole shard
-                found = keep(summed.filter(F.col("f") >= min_count))
+            summed = _phrases(texts, filters, shard_words).groupBy(*keys).agg(F.sum("f").alias("f"))
+            found = keep(summed.filter(F.col("f") >= min_count))
             levels.append(_spelt(found, words, length))
             filters.append(PhraseFilter(found, length))
         return stored(reduce(DataFrame.unionByName, levels))

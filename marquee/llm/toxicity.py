@@ -202,6 +202,9 @@ def train(sample: DataFrame, landmarks: int = 40) -> Model:
         share = (y.sum() + 0.5) / (len(y) + 1)
         return Model(marks, scale, root, np.zeros(2 * len(marks)), 0.0, 0.0, float(np.log(share / (1 - share))))
     x = (x @ root).reshape(len(x), -1)
+    # Texts that match no landmark, empty ones among them, count as clean: a twentieth of the rows say so.
+    blank = len(x) // 20 + 1
+    x, y = np.vstack([x, np.zeros((blank, x.shape[1]))]), np.append(y, np.zeros(blank))
     weights, bias = _fit_machine(x, y)
     slope, shift = _calibrate(x @ weights + bias, y)
     return Model(marks, scale, root, weights, bias, slope, shift)
