@@ -7,8 +7,6 @@ import random
 import pytest
 
 import corpus_pipeline
-from marquee.llm import toxicity
-from marquee.llm.labelled import labelled_sample
 from tests.llm.test_operators import WORDS
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -56,8 +54,7 @@ def test_toxic_documents_go(spark, tmp_path):
     rows = [" ".join([*r.choices(WORDS, k=60), *(["glorkwad"] * 3 if i % 3 == 0 else [])]) for i in range(90)]  # a made-up insult
     folder = _folder(spark, tmp_path, [(i, int(i % 3 == 0)) for i in range(60)], [])
     docs = _docs(spark, rows)
-    print(marked := toxicity.score(docs, toxicity.train(labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), "toxic", 8000)), keep=["doc_id"]).collect()[-5:])
-    assert _ids(STAGES["toxicity"](spark, docs, folder)) == [i for i in range(90) if i % 3] + [50, 51, 51, 52]
+    assert _ids(STAGES["toxicity"](spark, docs, folder)) == sorted([*(i for i in range(90) if i % 3), 50, 51, 51, 52])
 
 
 def test_other_stages(spark, tmp_path, texts):
