@@ -4,7 +4,7 @@ The vectors are dealt into trees of bounded size.  A tree's pages hold entries w
 their distance to the page's routing vector; an inner entry also has the covering
 radius of the page below it.  A search takes pages in the order of the best score
 they could hold and, by the triangle inequality over the stored distances, skips
-most comparisons.  Blocks of queries meet every tree, each pair as a row of its own,
+most comparisons.  Blocks of queries go down together and meet every tree, each pair as a row of its own,
 so no task holds more than a tree and a block.
 """
 
@@ -37,8 +37,8 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        square = (self.vectors.astype(float) ** 2).sum(axis=1)
+        self.ids, self.vectors = ids[order], vectors[order].astype(float)
+        square = (self.vectors**2).sum(axis=1)
         self.norm = float(square.max(initial=0))
         self.points = np.hstack([self.vectors, np.sqrt(self.norm - square)[:, None]])
         #: (entries, distance to the page's routing vector, covering radius, page below); a leaf has no pages below.
@@ -64,41 +64,54 @@ class MTree:
         self.pages.append((centres[held], self._distance(centres[held], parent), radius, below))
         return len(self.pages) - 1
 
-    def search(self, query: np.ndarray, k: int, skip: int | None = None) -> list[tuple[int, int]]:
-        """The k best (score, id), ties to the smaller id, without the id ``skip``."""
-        if not len(self.ids):
-            return []
-        point = np.append(query.astype(float), 0.0)
-        size = float((point**2).sum()) + self.norm
+    def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's k best ids other than its ``own``, and their scores; ties to the smaller id.
+
+        A block of queries goes down the tree together: a page is read for those that
+        it may still help, by one matrix product.  Missing matches have the score -inf.
+        """
+        best = np.full((len(queries), k), -np.inf)
+        found = np.full((len(queries), k), np.iinfo(np.int64).max)
+        if not len(self.ids) or not len(queries):
+            return found, best
+        points = np.hstack([queries, np.zeros((len(queries), 1))])
+        size = (points**2).sum(axis=1) + self.norm
         slack = _SLACK * (1 + np.sqrt(size))
-        best: list[tuple[int, int]] = []
-        reach = np.inf
-        to_root = float(np.sqrt(((self.points[0] - point) ** 2).sum()))
-        waiting = [(0.0, self.root, to_root)]
+        reach = np.full(len(queries), np.inf)
+
+        def distance(rows: np.ndarray, who: np.ndarray) -> np.ndarray:
+            # All lengthened vectors have one norm.
+            return np.sqrt(np.maximum(size[who, None] - 2 * (points[who] @ self.points[rows].T), 0))
+
+        everyone = np.arange(len(queries))
+        waiting = [(0.0, self.root, everyone, np.zeros(len(queries)), distance(np.array([0]), everyone)[:, 0])]
         while waiting:
-            least, page, to_parent = heapq.heappop(waiting)
-            if least > reach:
-                break
+            _, page, who, least, to_parent = heapq.heappop(waiting)
+            open_ = least <= reach[who]
+            who, to_parent = who[open_], to_parent[open_]
             rows, away, radius, below = self.pages[page]
-            maybe = np.abs(to_parent - away) - (0 if radius is None else radius) <= reach
-            rows = rows[maybe]
-            if not len(rows):
+            maybe = np.abs(to_parent[:, None] - away) - (0 if radius is None else radius) <= reach[who, None]
+            some, who, to_parent = maybe.any(axis=0), who[maybe.any(axis=1)], None
+            if not len(who):
                 continue
+            rows = rows[some]
             if radius is None:
-                scores = self.vectors[rows] @ query
-                if len(best) == k:
-                    rows, scores = rows[scores >= best[-1][0]], scores[scores >= best[-1][0]]
-                new = [(int(s), int(i)) for s, i in zip(scores, self.ids[rows]) if i != skip]
-                if new:
-                    best = heapq.nsmallest(k, best + new, key=lambda e: (-e[0], e[1]))
-                    if len(best) == k:
-                        reach = np.sqrt(max(size - 2.0 * best[-1][0], 0)) + slack
+                scores = queries[who] @ self.vectors[rows].T
+                scores = np.where(self.ids[rows] == own[who, None], -np.inf, scores).astype(float)
+                better = (scores >= best[who, -1:]).any(axis=1)
+                who, scores = who[better], np.hstack([best[who[better]], scores[better]])
+                ids = np.hstack([found[who], np.broadcast_to(self.ids[rows], (len(who), len(rows)))])
+                first = np.lexsort((ids, -scores), axis=1)[:, :k]
+                best[who], found[who] = np.take_along_axis(scores, first, 1), np.take_along_axis(ids, first, 1)
+                reach[who] = np.sqrt(np.maximum(size[who] - 2 * best[who, -1], 0)) + slack[who]
             else:
-                to = np.sqrt(((self.points[rows] - point) ** 2).sum(axis=1))
-                for d, r, b in zip(to.tolist(), radius[maybe].tolist(), below[maybe].tolist()):
-                    if d - r <= reach:
-                        heapq.heappush(waiting, (max(d - r, 0.0), b, d))
-        return best
+                to = distance(rows, who)
+                for column, r, b in zip(to.T, radius[some].tolist(), below[some].tolist()):
+                    near = column - r <= reach[who]
+                    if near.any():
+                        bound = np.maximum(column[near] - r, 0)
+                        heapq.heappush(waiting, (float(bound.min()), b, who[near], bound, column[near]))
+        return found, best
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -109,7 +122,9 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def top_k(
+    vectors: DataFrame, is_query: Column, k: int = 5, tree_rows: int = TREE_ROWS, query_rows: int = QUERY_ROWS
+) -> DataFrame:
     """For each query row its k best other rows: (query_id, rank, vec_id, score).
 
     ``vectors`` has ``vec_id`` and an integer array ``vector``; ``is_query`` picks the
@@ -117,13 +132,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ties go to the smaller ``vec_id``.  A query with fewer other rows gets all.
 
     Rows with a null id, vector or component take no part.  A shorter vector counts
-    as if filled up with zeros.  An empty table gives no rows.
+    as if filled up with zeros.  Repeated rows count once; an id has one vector.  An
+    empty table gives no rows.  Scores are exact up to 2 ** 53.
     """
     whole = vectors.filter("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
-    rows = whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), F.coalesce(is_query, F.lit(False)).alias("query"))
+    rows = whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), F.coalesce(is_query, F.lit(False)).alias("query")).distinct()
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    trees, width = max(1, -(-count // TREE_ROWS)), width or 0
-    blocks = max(1, -(-rows.filter("query").count() // QUERY_ROWS))
+    trees, width = max(1, -(-count // tree_rows)), width or 0
+    blocks = max(1, -(-rows.filter("query").count() // query_rows))
 
     def gather(size: int, tree: bool):
         """One row per key: the pickled ids and vectors, or the tree built from them, in parts of bounded size."""
@@ -157,16 +173,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         keyed = frame.select(part, "vec_id", "vector").repartition("part").sortWithinPartitions("part")
         return keyed.mapInArrow(gather(size, tree), "part long, data binary")
 
-    forest = stored(dealt(rows, trees, TREE_ROWS, True).withColumnRenamed("data", "tree"))
+    forest = stored(dealt(rows, trees, tree_rows, True).withColumnRenamed("data", "tree"))
     every_tree = F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))
-    queries = dealt(rows.filter("query"), blocks, QUERY_ROWS, False).select(F.col("data").alias("queries"), F.explode(every_tree).alias("part"))
+    queries = dealt(rows.filter("query"), blocks, query_rows, False).select(F.col("data").alias("queries"), F.explode(every_tree).alias("part"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tree, block in zip(batch.column(0), batch.column(1)):
                 tree, (ids, vectors) = pickle.loads(tree.as_buffer()), pickle.loads(block.as_buffer())
-                found = [(q, i, s) for q, v in zip(ids.tolist(), vectors) for s, i in tree.search(v, k, q)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"])
+                found, scores = tree.search(vectors, k, ids)
+                real = scores > -np.inf
+                columns = np.broadcast_to(ids[:, None], found.shape)[real], found[real], scores[real].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     met = queries.join(forest, "part").select("tree", "queries").repartition(min(trees * blocks, 1000))
     found = met.mapInArrow(search, "query_id long, vec_id long, score long")
