@@ -6,32 +6,21 @@
   near 1/sqrt(nominal size).  Sketches merge map-side, so each task sends
   one small sketch per genre through the shuffle, however many rows or
   repeated snapshots a genre holds.
-* Frequent review words use per-partition Misra-Gries summaries: each task
-  counts its own words and, whenever it holds too many, keeps only its K
-  largest counts, less the (K+1)-th largest.  Summing the summaries gives counts that are never too
-  high by more than N / (K + 1) in total, and adding that bound back gives
-  estimates that are never too low.  Only K rows per task are shuffled.
+* Frequent review words use Spark's frequent-items sketch (``approx_top_k``).
+  It never counts too low, and too high by at most a small share of all words.
+  Each task sends one sketch of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections import Counter
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions.text import SINGLE_SPACE, tokens
 from marquee.schemas import FILM_KEY
 
-# Python workers run this module's functions; ship them by value so that the
-# workers need only pandas and the standard library, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Nominal sizes: 2^14 keeps each per-genre count exact up to 16,384 films
 # and within 5% (over six standard errors) beyond; 2^16 keeps the total
 # film count within 2% (five standard errors).
@@ -62,55 +51,17 @@ def film_count_estimate(keys: DataFrame, lg_nom_entries: int = TOTAL_SKETCH_LG)
     return agg.select(F.theta_sketch_estimate("sketch").cast("bigint").alias("film_count"))
 
 
-_SUMMARY = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _partition_summary(capacity: int):
-    """mapInPandas function: a partition's words -> its Misra-Gries summary.
-
-    Emits at most ``capacity`` words with what is left of their counts and one
-    row (NULL, floor), where ``floor`` is the sum of all that was taken off a
-    count (0 when the partition has no more words than the capacity).  A
-    kept word may carry 0; it still competes for the top places.
-    """
-
-    def cut(counts):
-        top = counts.most_common(capacity + 1)
-        floor = top[capacity][1] if len(top) > capacity else 0
-        return Counter({w: c - floor for w, c in top[:capacity]}), floor
-
-    def summarize(batches):
-        counts: Counter = Counter()
-        floor = 0
-        for batch in batches:
-            counts.update(batch["word"].value_counts().to_dict())
-            if len(counts) > 50 * capacity:
-                counts, taken = cut(counts)
-                floor += taken
-        counts, taken = cut(counts)
-        words = [*counts.keys(), None]
-        values = [*counts.values(), floor + taken]
-        yield pd.DataFrame({"word": pd.array(words, dtype="string"),
-                            "count": pd.array(values, dtype="int64")})
-
-    return summarize
-
-
 def frequent_words(texts: DataFrame, k: int = 100, error: float = 0.001) -> DataFrame:
     """The ``k`` most frequent words of ``review_text`` with estimated counts.
 
     Each estimate e(w) satisfies c(w) <= e(w) <= c(w) + error * N, where N
     is the number of counted words; rows are ordered by estimate, then word.
+
+    The sketch tracks far more words than the error asks for: it leaves out words
+    that might not be frequent, so where tens of thousands of words are about
+    equally frequent there may be fewer than ``k`` rows.
     """
-    capacity = math.ceil(1.0 / error)
+    tracked = min(max(math.ceil(100 / error), 100 * k), 1_000_000)
     words = texts.select(F.explode(tokens(F.col("review_text"), SINGLE_SPACE)).alias("word"))
-    summaries = words.mapInPandas(_partition_summary(capacity), _SUMMARY)
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    # The NULL row holds the error term: it is taken along with the top k and added to them.
-    top = merged.orderBy(F.col("word").isNull().desc(), F.col("count").desc(), F.col("word").asc()).limit(k + 1)
-    slack = F.max(F.when(F.col("word").isNull(), F.col("count"))).over(Window.partitionBy(F.lit(0)))
-    estimates = top.select("word", (F.col("count") + slack).cast("bigint").alias("word_count"))
-    return estimates.where(F.col("word").isNotNull()).orderBy(F.col("word_count").desc(), F.col("word").asc())
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias("word"), F.col("count").alias("word_count")).orderBy(F.desc("word_count"), "word")
