@@ -1,11 +1,11 @@
 """Collocations: phrases that occur far more often than their parts would by chance.
 
 Documents are cut into shards of bounded size, each with a two-way index over its
-words (see ``word_index``).  Phrases are counted length by length: every shard extends
-the phrases known to be frequent by one word, and Spark sums the counts of all shards.
-A phrase can only be frequent if both phrases one word shorter are; a bit map of fixed
-size, the same for all shards, tells most others apart.  It never hides a frequent
-phrase, and the summed counts decide.
+words (see ``word_index``), which extends phrases word by word, and Spark sums the
+counts of all shards.  A phrase can only be frequent if its words are, and its pairs of
+neighbours: words are counted first, then pairs, then longer phrases made of frequent
+pairs.  What is frequent goes to the shards as a bit map of fixed size; it never hides
+a frequent phrase, and the summed counts decide.
 
 Words are known by 64-bit hashes, salted with their language, until the end.
 
@@ -128,45 +128,43 @@ def _shards(
         yield np.concatenate(waiting)
 
 
-def _phrases(docs: DataFrame, frequent: list[PhraseFilter], shard_words: int) -> DataFrame:
-    """Counts per shard of all phrases one word longer than those of the last filter.
+def _phrases(docs: DataFrame, frequent: list[PhraseFilter], longest: int, shard_words: int) -> DataFrame:
+    """Counts per shard of all phrases that are longer than those of the last filter, up to ``longest`` words.
 
-    An index takes less time to build than to store and send to Python again, so each length builds its own.
+    An index takes less time to build than to store and send to Python again, so each call builds its own.
     """
-    length = len(frequent) + 1
+    known = len(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, frequent[0], shard_words):
             names, ids = np.unique(shard, return_inverse=True)
             ids = ids.astype(np.int32)
-            index = WordIndex(transform(ids, length - 1), transform(ids[::-1], length - 1))
+            index = WordIndex(transform(ids, longest - 1), transform(ids[::-1], longest - 1))
             found = index.single_words()
-            for n in range(2, length + 1):
+            for n in range(2, longest + 1):
                 left = n % 2 == 1
                 found = index.extend(found, left)
                 words = names[found.words]
-                # The part with the old words is known; the other one holds the new word.
-                likely = frequent[n - 2].holds(words[:, :-1] if left else words[:, 1:])
-                if n < length:
-                    likely &= frequent[n - 1].holds(words)
-                found = found[likely]
-            for first in range(0, len(found.sizes), _BATCH_PHRASES):
-                yield _batch(names, found[first : first + _BATCH_PHRASES])
+                if n > known:  # what is new in the phrase lies at the end that grew
+                    words = words[:, :known] if left else words[:, n - known :]
+                found = found[frequent[min(n, known) - 1].holds(words)]
+                for first in range(0, len(found.sizes) if n > known else 0, _BATCH_PHRASES):
+                    yield _batch(names, found[first : first + _BATCH_PHRASES], longest)
 
-    schema = ", ".join(f"w{k} long" for k in range(length)) + ", f long"
-    return docs.mapInArrow(count, schema)
+    return docs.mapInArrow(count, ", ".join(f"w{k} long" for k in range(longest)) + ", f long")
 
 
-def _batch(names: np.ndarray, found: Phrases) -> pa.RecordBatch:
-    words = names.view(np.int64)[found.words]
-    columns = [*(np.ascontiguousarray(words[:, k]) for k in range(words.shape[1])), found.sizes.astype(np.int64)]
-    return pa.record_batch(columns, [*(f"w{k}" for k in range(words.shape[1])), "f"])
+def _batch(names: np.ndarray, found: Phrases, width: int) -> pa.RecordBatch:
+    """Phrases as ``width`` keys, those after the last word 0."""
+    words = np.zeros((width, len(found.sizes)), np.int64)
+    words[: found.words.shape[1]] = names.view(np.int64)[found.words].T
+    return pa.record_batch([*words, found.sizes.astype(np.int64)], [*(f"w{k}" for k in range(width)), "f"])
 
 
 def _spelt(phrases: DataFrame, words: DataFrame, length: int) -> DataFrame:
     """Phrases as text: (lang, phrase, f)."""
     keys = [f"w{k}" for k in range(length)]
-    spread = phrases.select(*keys, "f", F.posexplode(F.array(*keys)).alias("place", "key"))
+    spread = phrases.select(*keys, "f", F.posexplode(F.array_remove(F.array(*keys), 0)).alias("place", "key"))
     named = spread.join(words.select(F.col("w0").alias("key"), "lang", F.col("phrase").alias("word")), "key")
     placed = F.sort_array(F.collect_list(F.struct("place", "word")))  # one entry per word of the phrase
     return named.groupBy(*keys).agg(
@@ -186,12 +184,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sh
         words = keep(counted.groupBy("lang", "phrase", "w0").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
         filters = [PhraseFilter(words.filter("phrase <> ''"), 1)]
         levels = [words.select(*_KEY, "f")]
-        for length in range(2, longest + 1):
-            keys = [f"w{k}" for k in range(length)]
-            summed = _phrases(texts, filters, shard_words).groupBy(*keys).agg(F.sum("f").alias("f"))
+        # Pairs first: few longer phrases consist of frequent pairs only.
+        for length in sorted({2, longest}):
+            summed = _phrases(texts, filters, length, shard_words).groupBy(*[f"w{k}" for k in range(length)]).agg(F.sum("f").alias("f"))
             found = keep(summed.filter(F.col("f") >= min_count))
             levels.append(_spelt(found, words, length))
-            filters.append(PhraseFilter(found, length))
+            if length < longest:
+                filters.append(PhraseFilter(found, length))
         return stored(reduce(DataFrame.unionByName, levels))
 
 
