@@ -15,6 +15,8 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -56,19 +58,28 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
-def extract_pieces(doc: str | None, tag: str = REVIEW_TAG, cls: str = REVIEW_CLASS):
-    """The stripped text of each ``<tag class="cls">`` element, in document order.
+class Element(NamedTuple):
+    """An element that was looked for: its place in the list of kinds, the outer element it lies in, and its text."""
+
+    kind: int
+    outer: int | None
+    text: str
+
+
+def find_elements(doc: str, kinds: Sequence[tuple[str, str]]) -> list[Element]:
+    """Every element whose (tag, class attribute) is one of ``kinds``, in document order.
 
     The text of an element is all text inside it with nested tags removed
-    and entities decoded; ``<br>`` adds nothing.  Text inside ``script`` and
-    ``style`` never counts, and markup there is not parsed.  An element
-    left open runs to the end of the page.  NULL html gives None.
+    and entities decoded, stripped of outer white space; ``<br>`` adds nothing.
+    Text inside ``script`` and ``style`` never counts, and markup there is not
+    parsed.  An element left open runs to the end of the page.  ``outer`` is the
+    index of the innermost element of the first kind around it.
     """
-    if doc is None:
-        return None
-    texts: list[str] = []           # all text inside matching elements, in order
-    pieces: list[list[int]] = []    # where each matching element begins and ends in ``texts``
-    open_elements: list[int | None] = []    # per open element of ``tag``: its piece, None if it doesn't match
+    tags = {tag for tag, _ in kinds}
+    texts: list[str] = []       # all text inside elements looked for, in order
+    found: list[list] = []      # kind, outer element, and where it begins and ends in ``texts``
+    open_elements: dict[str, list[int | None]] = {tag: [] for tag in tags}  # None: not one of the kinds
+    outer: list[int] = []
     active = pos = 0
     while pos < len(doc):
         markup = _MARKUP.search(doc, pos)
@@ -84,19 +95,58 @@ def extract_pieces(doc: str | None, tag: str = REVIEW_TAG, cls: str = REVIEW_CLA
         if name in _RAW_TEXT_END and not closes and not closed_at_once:
             raw_end = _RAW_TEXT_END[name].search(doc, pos)
             pos = raw_end.end() if raw_end else len(doc)
-        elif name == tag:
+        elif name in tags:
             if not closes:
-                matching = _attribute(markup["attributes"], "class") == cls
-                open_elements.append(len(pieces) if matching else None)
-                if matching:
-                    pieces.append([len(texts), -1])
+                wanted = (name, _attribute(markup["attributes"], "class"))
+                if wanted in kinds:
+                    kind = kinds.index(wanted)
+                    open_elements[name].append(len(found))
+                    found.append([kind, outer[-1] if outer else None, len(texts), None])
                     active += 1
-            if (closes or closed_at_once) and open_elements:
-                piece = open_elements.pop()
-                if piece is not None:
-                    pieces[piece][1] = len(texts)
+                    if kind == 0:
+                        outer.append(len(found) - 1)
+                else:
+                    open_elements[name].append(None)
+            if (closes or closed_at_once) and open_elements[name]:
+                element = open_elements[name].pop()
+                if element is not None:
+                    found[element][3] = len(texts)
                     active -= 1
-    return ["".join(texts[begin:end if end >= 0 else None]).strip() for begin, end in pieces]
+                    if outer and outer[-1] == element:
+                        outer.pop()
+    return [Element(kind, around, "".join(texts[begin:end]).strip()) for kind, around, begin, end in found]
+
+
+def extract_pieces(doc: str | None, tag: str = REVIEW_TAG, cls: str = REVIEW_CLASS):
+    """The text of each ``<tag class="cls">`` element, in document order; NULL html gives None."""
+    return None if doc is None else [element.text for element in find_elements(doc, [(tag, cls)])]
+
+
+# A single review and the parts inside it.
+REVIEW_PARTS = [
+    ("div", "lister-item user-review"),
+    ("span", "rating-other-user-rating"),
+    ("span", "display-name-link"),
+    ("span", "review-date"),
+    (REVIEW_TAG, REVIEW_CLASS),
+]
+
+
+def single_reviews(doc: str | None) -> list[list[str | None]]:
+    """(score, author, date, text) of each review of a page as written; None for a missing part."""
+    reviews: dict[int, list[str | None]] = {}
+    for place, element in enumerate(find_elements(doc or "", REVIEW_PARTS)):
+        if element.kind == 0:
+            reviews[place] = [None] * (len(REVIEW_PARTS) - 1)
+        elif element.outer is not None and reviews[element.outer][element.kind - 1] is None:
+            reviews[element.outer][element.kind - 1] = element.text
+    return list(reviews.values())
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def single_reviews_column(pages: pd.Series) -> pd.Series:
+    """``single_reviews`` of an html column."""
+    return pages.map(single_reviews)
 
 
 EXTRACT_TYPE = T.StructType([

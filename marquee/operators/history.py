@@ -1,4 +1,4 @@
-"""How a film's rating and number of raters change between listing snapshots."""
+"""How films' ratings and numbers of raters change between listing snapshots."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.parse import parse_rating, parse_whole_number, parse_year
+from marquee.operators.ranking import top_k_per_group
 
 _DAY_SECONDS = 86_400
+_FIRST_MONDAY = 4 * _DAY_SECONDS     # 1970-01-05
 
 
 def rating_history(raw_listing: DataFrame) -> DataFrame:
@@ -47,3 +49,26 @@ def rating_history(raw_listing: DataFrame) -> DataFrame:
         "title", "year", (F.col("before") + F.col("place")).cast("int").alias("snapshot_no"),
         "scraped_at", "rating", "num_raters", (F.col("num_raters") - previous).alias("raters_gained"),
     )
+
+
+def trending_films(raw_listing: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` films that gained the most raters in each week of scraping, Monday to Sunday in UTC.
+
+    A film's gain is its largest count by the end of the week less its largest before,
+    so it counts in full in the week that first shows it.  Counts are reduced per film
+    and week first; what is sorted per film grows with the weeks, not with the snapshots.
+    """
+    week = F.floor((F.unix_seconds("scraped_at") - _FIRST_MONDAY) / (7 * _DAY_SECONDS))
+    weeks = raw_listing.select(
+        F.col("name").alias("title"),
+        parse_year(F.col("year")).alias("year"),
+        week.alias("week"),
+        parse_whole_number(F.col("num_raters")).alias("num_raters"),
+    ).where("title is not null and year is not null and week is not null and num_raters is not null")
+    weeks = weeks.groupBy("title", "year", "week").agg(F.max("num_raters").alias("most"))
+    before = Window.partitionBy("title", "year").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.max("most").over(before)
+    gains = weeks.select("title", "year", "week", (F.greatest("most", known) - known).alias("raters_gained"))
+    start = F.date_add(F.lit("1970-01-05").cast("date"), (F.col("week") * 7).cast("int"))
+    best = top_k_per_group(gains.where("raters_gained > 0"), ["week"], [F.desc("raters_gained"), F.asc("title"), F.asc("year")], k, "week_rank")
+    return best.select(start.alias("week_start"), "week_rank", "title", "year", "raters_gained")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.html_text import REVIEW_CLASS, REVIEW_TAG, review_text
+from marquee.functions.html_text import REVIEW_CLASS, REVIEW_TAG, review_text, single_reviews_column
 from marquee.functions.text import SINGLE_SPACE, normalize, tokens
 from marquee.operators.ranking import top_k, top_k_per_group
 
@@ -85,13 +85,12 @@ def extract_texts(pages: DataFrame, tag: str = REVIEW_TAG, cls: str = REVIEW_CLA
                          F.col("x.review_text").alias("review_text"))
 
 
-def chosen_texts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Normalized review text of each URL's chosen fetch: url, fetch_id, fetched_at, review_text.
+def chosen_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Each URL's chosen fetch with its body: url, fetch_id, fetched_at, html.
 
     With ``urls`` (a ``url`` column) only those URLs are kept; the
     restriction applies to the narrow per-URL choice, so page bodies never
-    pass through a shuffle keyed by URL.  Only chosen fetches reach the HTML
-    parser.
+    pass through a shuffle keyed by URL.
     """
     chosen = (chosen_fetches(pages).where(F.col("fetch_id").isNotNull())
               .select("url", "fetch_id", "fetched_at"))
@@ -99,9 +98,42 @@ def chosen_texts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
         chosen = chosen.join(urls.select("url"), "url", "left_semi")
     # Bodies are dealt by the join's key, so that parsing runs in as many tasks as the join.
     bodies = pages.where(F.col("status") == 200).select("fetch_id", "html").repartition("fetch_id")
-    picked = chosen.join(bodies, "fetch_id")
+    return chosen.join(bodies, "fetch_id").select("url", "fetch_id", "fetched_at", "html")
+
+
+def chosen_texts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Normalized review text of each URL's chosen fetch: url, fetch_id, fetched_at, review_text."""
     text = review_text(F.col("html")).getField("review_text")
-    return picked.select("url", "fetch_id", "fetched_at", normalize(text).alias("review_text"))
+    return chosen_pages(pages, urls).select("url", "fetch_id", "fetched_at", normalize(text).alias("review_text"))
+
+
+def user_reviews(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """One row per review of each URL's chosen page, numbered from 1 in the page's order.
+
+    A part that is missing or can't be read is NULL; the text keeps case and punctuation.
+    """
+    single = chosen_pages(pages, urls).select(
+        F.col("url").alias("review_url"), F.posexplode(single_reviews_column("html")).alias("place", "part"))
+    part = F.col("part")
+    date = F.when(part[2].rlike(r"^\d{1,2} [A-Za-z]+ \d{4}$"), F.try_to_timestamp(part[2], F.lit("d MMMM yyyy")).cast("date"))
+    return single.select(
+        "review_url",
+        (F.col("place") + 1).alias("review_no"),
+        F.regexp_extract(part[0], r"(\d+)\s*/10", 1).try_cast("int").alias("score"),
+        part[1].alias("author"),
+        date.alias("review_date"),
+        part[3].alias("review_text"),
+    )
+
+
+def word_ratings(counts: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per word, the number of rated URLs whose page holds it and the mean of those URLs' mean ratings.
+
+    ``counts`` has one row per review_url and word; ``listing`` one per clean listing row.
+    """
+    rated = listing.groupBy("review_url").agg(F.avg("rating").alias("rating")).where(F.col("rating").isNotNull())
+    return (counts.join(rated, "review_url").groupBy("word")
+                  .agg(F.count(F.lit(1)).alias("url_count"), F.avg("rating").alias("mean_rating")))
 
 
 def rated_picks(listing: DataFrame, best: bool, k: int = 10) -> DataFrame:

@@ -17,6 +17,7 @@ from marquee.operators.cast import director_film_stats as _director_film_stats
 from marquee.operators.cleaning import PER_SOURCE, POOLED
 from marquee.operators.genres import films_per_decade_genre, films_per_genre_pair
 from marquee.operators.history import rating_history
+from marquee.operators.history import trending_films as _trending_films
 from marquee.operators.matching import near_title_matches as _near_title_matches
 from marquee.operators.refetch import refetch_queue
 from marquee.operators.separation import actor_separation as _actor_separation
@@ -69,6 +70,11 @@ def film_rating_history(spark: SparkSession, root: str) -> DataFrame:
     return rating_history(_t(spark, root).raw_listing)
 
 
+def trending_films(spark: SparkSession, root: str) -> DataFrame:
+    """The ten films that gained the most raters in each week of scraping."""
+    return _trending_films(_t(spark, root).raw_listing)
+
+
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return loads.row_counts([
@@ -359,6 +365,19 @@ def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return reviews.word_counts(_listing_texts(_t(spark, root)), ["review_url"])
 
 
+def user_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every single review of the chosen pages with score, author, date and text, stored."""
+    t = _t(spark, root)
+    urls = t.listing_with_repeats("review_url").select(F.col("review_url").alias("url")).distinct()
+    return TableStore.for_inputs(spark, root).overwrite(reviews.user_reviews(t.pages, urls), "user_reviews")
+
+
+def word_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Mean listing rating of the films whose review pages use each word."""
+    t = _t(spark, root)
+    return reviews.word_ratings(reviews.word_counts(_listing_texts(t), ["review_url"]), t.listing_view("review_url", "rating"))
+
+
 def film_top_words_all(spark: SparkSession, root: str) -> DataFrame:
     counts = reviews.word_counts(_listing_texts(_t(spark, root)), ["review_url"])
     best = reviews.top_words(counts, ["review_url"])

@@ -519,6 +519,23 @@ SELECT * FROM (
 WHERE last_fetched_at IS NULL OR num_reviews > reviews_at_fetch"""
 
 
+TRENDING_FILMS_SQL = f"""
+WITH seen AS (
+  SELECT name AS title, {_year('year')} AS year, {_whole('num_raters')} AS n,
+         CAST(date_trunc('week', scraped_at) AS DATE) AS week_start
+  FROM genre_listing),
+usable AS (SELECT * FROM seen WHERE title IS NOT NULL AND year IS NOT NULL AND n IS NOT NULL AND week_start IS NOT NULL),
+gains AS (
+  SELECT w.week_start, title, year,
+         (SELECT max(n) FROM usable u WHERE (u.title, u.year) = (w.title, w.year) AND u.week_start <= w.week_start)
+       - (SELECT max(n) FROM usable u WHERE (u.title, u.year) = (w.title, w.year) AND u.week_start < w.week_start) AS raters_gained
+  FROM (SELECT DISTINCT week_start, title, year FROM usable) w)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY raters_gained DESC, title, year) AS INTEGER) AS week_rank,
+       title, year, raters_gained
+FROM gains WHERE raters_gained > 0
+QUALIFY week_rank <= 10"""
+
+
 def _unreadable(source: str, table: str, column: str, parsed: str) -> str:
     return (f"SELECT '{source}' AS source, '{column}' AS column_name, {column} AS value, "
             f"count(*) AS row_count FROM {table} "
@@ -596,6 +613,7 @@ REFERENCE_SQL = {
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,
     "film_rating_history": FILM_RATING_HISTORY_SQL,
     "load_rejects": LOAD_REJECTS_SQL,
+    "trending_films": TRENDING_FILMS_SQL,
     "near_title_matches": NEAR_TITLE_MATCHES_SQL,
     "review_refetch_queue": REVIEW_REFETCH_QUEUE_SQL,
 }
