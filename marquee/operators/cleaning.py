@@ -8,7 +8,7 @@ before the shuffle, so repeated deliveries of a hot film collapse locally.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +60,11 @@ def catalog_clean(raw: DataFrame) -> DataFrame:
     return catalog_rows(raw).distinct()
 
 
-def listing_rows(raw: DataFrame, mode: str = POOLED) -> DataFrame:
+def listing_rows(raw: DataFrame, mode: str = POOLED, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Cleaned listing snapshots, duplicates kept, renamed to the catalog's names.
 
     ``source_file`` and ``scraped_at`` describe the delivery, not the film,
-    and are not part of a cleaned row.
+    and are not part of a cleaned row; ``extra`` adds columns made from them.
     """
     check_mode(mode)
     c = F.col
@@ -79,6 +79,7 @@ def listing_rows(raw: DataFrame, mode: str = POOLED) -> DataFrame:
         parse_whole_number(c("num_raters")).alias("num_raters"),
         parse_whole_number(c("num_reviews")).alias("num_reviews"),
         c("review_url"),
+        *(column.alias(name) for name, column in (extra or {}).items()),
     ).where(c("title").isNotNull() & c("year").isNotNull())
 
 

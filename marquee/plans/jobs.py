@@ -21,7 +21,7 @@ from marquee.operators.history import trending_films as _trending_films
 from marquee.operators.matching import near_title_matches as _near_title_matches
 from marquee.operators.refetch import refetch_queue
 from marquee.operators.separation import actor_separation as _actor_separation
-from marquee.plans import loads, questions
+from marquee.plans import daily_merge, loads, questions
 from marquee.plans.tables import FilmTables
 from marquee.schemas import CATALOG_COLUMNS, LISTING_COLUMNS
 from marquee.sources.store import TableStore
@@ -66,6 +66,13 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_rejects(spark, root, TableStore.for_inputs(spark, root))
 
 
+def listing_daily_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the listing's snapshots into the stored merged listing and report what each day brought."""
+    store = TableStore.for_inputs(spark, root)
+    daily_merge.merge_listing(_t(spark, root).raw_listing, store)
+    return daily_merge.merge_report(store)
+
+
 def film_rating_history(spark: SparkSession, root: str) -> DataFrame:
     return rating_history(_t(spark, root).raw_listing)
 

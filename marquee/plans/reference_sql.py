@@ -519,6 +519,24 @@ SELECT * FROM (
 WHERE last_fetched_at IS NULL OR num_reviews > reviews_at_fetch"""
 
 
+LISTING_DAILY_MERGE_SQL = f"""
+WITH seen AS (
+  SELECT * FROM (
+    SELECT name AS title, {_year('year')} AS year, movie_rated, {_run_length('run_length', False)} AS run_length,
+           {_genres('genres')} AS genre, release_date, {_rating('rating')} AS rating, {_whole('num_raters')} AS num_raters,
+           {_whole('num_reviews')} AS num_reviews, review_url, CAST(scraped_at AS DATE) AS day
+    FROM genre_listing) p
+  WHERE title IS NOT NULL AND year IS NOT NULL AND day IS NOT NULL),
+first_rows AS (SELECT * EXCLUDE (day), min(day) AS day FROM seen GROUP BY ALL),
+film_days AS (SELECT title, year, day, min(day) OVER (PARTITION BY title, year) AS first FROM (SELECT DISTINCT title, year, day FROM seen) d),
+judged AS (
+  SELECT day, first = day AS is_new,
+         (SELECT count(*) FROM first_rows r WHERE (r.title, r.year, r.day) = (f.title, f.year, f.day)) AS n
+  FROM film_days f)
+SELECT day AS scrape_date, count(*) FILTER (is_new) AS new_films, count(*) FILTER (NOT is_new AND n > 0) AS changed_films,
+       count(*) FILTER (NOT is_new AND n = 0) AS unchanged_films, CAST(sum(n) AS BIGINT) AS new_rows
+FROM judged GROUP BY day"""
+
 TRENDING_FILMS_SQL = f"""
 WITH seen AS (
   SELECT name AS title, {_year('year')} AS year, {_whole('num_raters')} AS n,
@@ -613,6 +631,7 @@ REFERENCE_SQL = {
     "films_per_genre_stream": FILMS_PER_GENRE_SQL,
     "film_rating_history": FILM_RATING_HISTORY_SQL,
     "load_rejects": LOAD_REJECTS_SQL,
+    "listing_daily_merge": LISTING_DAILY_MERGE_SQL,
     "trending_films": TRENDING_FILMS_SQL,
     "near_title_matches": NEAR_TITLE_MATCHES_SQL,
     "review_refetch_queue": REVIEW_REFETCH_QUEUE_SQL,
