@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from marquee.plans import jobs, questions
@@ -95,6 +97,27 @@ def test_weighted_rating(spark, root):
     assert per_source == [("Alpha", 27.4), ("Delta", 24.0), ("Beta, Inc.", 16.6)]
 
 
+def test_listing_only_films_keep_distinct_snapshots(spark, root):
+    assert rows(jobs.listing_only_films(spark, root)) == [
+        ("Delta", 2005, "Null", 90, ["Western", "Drama"], "June 2005 (UK)", 6.0, 10000, 5, URL.format("delta"))]
+
+
+def test_genres_per_decade_and_in_pairs(spark, root):
+    assert sorted(rows(jobs.genre_decade_counts(spark, root))) == [
+        (1990, "Crime", 1), (1990, "Drama", 2), (2000, "Crime", 1), (2000, "Drama", 1), (2000, "Western", 1)]
+    assert sorted(rows(jobs.genre_pair_counts(spark, root))) == [("Crime", "Drama", 1), ("Drama", "Western", 1)]
+
+
+def test_first_directors(spark, root):
+    """Ann's films are rated 8.4 and 8.25, which rounds to 8.2; Cy's only one is unrated and has no votes."""
+    assert sorted(rows(jobs.director_film_stats(spark, root))) == [("Ann", 2, 8.3, 2103), ("Cy", 1, None, 0)]
+
+
+def test_fetches_per_day_and_status(spark, root):
+    day = dt.date(2026, 2, 1)
+    assert set(rows(jobs.review_fetch_health(spark, root))) == {(day, 503, 1), (day, 200, 1), (day, 404, 1), (day, None, 1)}
+
+
 def test_decades(spark, root):
     assert rows(jobs.decade_max_rating(spark, root)) == [(1990, 8.4), (2000, 6.0)]
     assert rows(jobs.decade_max_rating_per_source(spark, root)) == [(1990, 8.3), (2000, 6.0)]
