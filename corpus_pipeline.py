@@ -42,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that an earlier document has too; the documents stay, also those without text."""
-    cut = passages.without_passages(docs, passages.repeated_passages(docs))
+    # Stored, so that the planner knows their size: where they are few, the documents needn't be shuffled to meet them.
+    cut = passages.without_passages(docs, stored(passages.repeated_passages(docs)))
     if "n_chars" in cut.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut
