@@ -31,11 +31,14 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 NULL_MARK = "\u0000"
 
 # Options that make a CSV round trip exact: quotes are doubled inside quoted
-# values, values keep their outer spaces and records may span lines.
+# values, values keep their outer spaces and records may span lines.  By default
+# the parser takes NUL for a character that escapes quotes, and so misreads
+# NULL_MARK where a cell crosses the end of its buffer.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -10,7 +10,7 @@ from marquee.operators.history import rating_history
 from marquee.plans import jobs, loads
 from marquee.schemas import LISTING_CSV, RAW_LISTING
 from marquee.sources.store import TableStore
-from marquee.sources.tables import read_csv, read_listing_csv
+from marquee.sources.tables import read_csv, read_listing_csv, write_csv
 from tests.fixtures import LISTING, START, write_tables
 
 HEADER = ",".join(LISTING_CSV.names)
@@ -54,6 +54,21 @@ def test_any_csv_can_keep_its_bad_records(spark, tmp_path):
         read_csv(spark, str(tmp_path / "a.csv"), "n int, t string").collect()
 
 
+def test_cells_across_buffer_ends_come_back(spark, tmp_path):
+    """Made-up cells; with a small buffer, files this short have as many buffer ends as very large ones."""
+    cells = [None, "", 'a "b"', '"', "x\ny", "a\0b", ","]
+    rows = [(i, None if i % 3 else i / 2, cells[i % 7], cells[i % 5]) for i in range(400)]
+    write_csv(spark.createDataFrame(rows, "n int, d double, t string, u string"), str(tmp_path / "out"))
+    key = "spark.sql.csv.parser.inputBufferSize"
+    try:
+        for size in (150, 151, 333):
+            spark.conf.set(key, size)
+            got = read_csv(spark, str(tmp_path / "out" / "*.csv"), "n int, d double, t string, u string")
+            assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == rows
+    finally:
+        spark.conf.unset(key)
+
+
 def test_history_counts_on_over_days(spark):
     def at(hours, raters, rating="8"):
         return LISTING[0][:6] + (rating, raters) + LISTING[0][8:-1] + (hours if hours is None else START + dt.timedelta(hours=hours),)
