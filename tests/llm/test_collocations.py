@@ -26,6 +26,16 @@ def test_index_counts_every_phrase():
             assert dict(zip(map(tuple, found.words.tolist()), found.sizes.tolist())) == Counter(x for x in runs if 0 not in x)
 
 
+def test_an_occurrence_is_sent_once_for_all_phrases_that_grow_from_it(spark):
+    docs = spark.createDataFrame([("en", "a b c d e f g")] * 20, "lang string, text string").coalesce(1)
+    words = docs.mapInArrow(collocations._count_words, "lang string, phrase string, w0 long, f long").filter("phrase <> ''")
+    single = collocations.PhraseFilter(words, 1)
+    pairs = collocations.PhraseFilter(collocations._phrases(docs, [single], 2, 1000), 2)
+    rows = collocations._phrases(docs, [single, pairs], 5, 1000).collect()
+    # Each of the five places at which three words begin, with as many words around them as there are.
+    assert [x.f for x in rows] == [20] * 5
+
+
 def _expected(rows, least):
     """Every scored phrase by plain counting."""
     counts, total = defaultdict(Counter), Counter()
