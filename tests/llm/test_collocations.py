@@ -71,6 +71,15 @@ def test_collocations_equal_plain_counts(spark, shard_words):
         assert [x.phrase for x in sorted((x for x in ranked if x.lang == lang), key=lambda x: x.rank)] == [x[1] for x in first]
 
 
+def test_longer_phrases_are_summed_without_copies_of_their_rows(spark, capsys):
+    rows = [(1, 2, 3, 0, 0, 4), (1, 2, 3, 4, 0, 3), (1, 2, 3, 4, 5, 3), (1, 2, 3, 6, 0, 1), (7, 8, 9, 0, 0, 2)]
+    counted = spark.createDataFrame(rows, "w0 long, w1 long, w2 long, w3 long, w4 long, f long")
+    found = collocations._summed(counted, 2, 5, 3, lambda frame: frame)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3, 0, 0, 11), (1, 2, 3, 4, 0, 6), (1, 2, 3, 4, 5, 3)]
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(docs).count() == 0
