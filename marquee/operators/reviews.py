@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.html_text import REVIEW_CLASS, REVIEW_TAG, review_text, single_reviews_column
 from marquee.functions.text import SINGLE_SPACE, normalize, tokens
-from marquee.operators.ranking import top_k, top_k_per_group
+from marquee.operators.ranking import top_k
 
 # The order of fetches of one URL: later ``fetched_at`` wins, then higher
 # ``fetch_id``.  Both are packed into one exact decimal so that the per-URL
@@ -167,18 +167,43 @@ def pick_texts(picks: DataFrame, pages: DataFrame) -> DataFrame:
         "title", "year", "rating", "review_url", "review_text")
 
 
+def _counted_words(texts: DataFrame, key: list[str], split: str) -> DataFrame:
+    """Per ``key`` the array ``words`` of (word, word_count, first_pos), counted within the row.
+
+    A key has one text, or a few copies of it.  Sorting its tokens puts equal words next to each
+    other, so a task holds the words of one text at a time, however many texts it reads.
+    No array is empty.  Expand them with the outer functions: for the others Spark adds a filter
+    that would sort the tokens again for every word.
+    """
+    whole = texts.groupBy(*key).agg(F.collect_list("review_text").alias("texts"))
+    placed = F.transform("texts", lambda text: F.transform(
+        tokens(text, split), lambda word, pos: F.struct(word.alias("word"), pos.alias("pos"))))
+    found = whole.select(*key, F.sort_array(F.flatten(placed)).alias("found"))
+    found = found.where(F.size("found") > 0)
+    at = F.col("found")
+    starts = F.filter(F.sequence(F.lit(0), F.size(at) - 1), lambda i: (i == 0) | (
+        F.get(at, i)["word"] != F.get(at, i - 1)["word"]))
+    runs = found.select(*key, "found", starts.alias("starts"))
+    words = F.transform("starts", lambda start, nth: F.struct(
+        F.get(at, start)["word"].alias("word"),
+        (F.coalesce(F.get(F.col("starts"), nth + 1), F.size(at)) - start).cast("bigint").alias("word_count"),
+        F.get(at, start)["pos"].alias("first_pos")))
+    return runs.select(*key, words.alias("words"))
+
+
 def word_counts(texts: DataFrame, key: list[str], split: str = SINGLE_SPACE) -> DataFrame:
     """Per ``key`` and word: word_count and first_pos (0-based, among kept tokens)."""
-    exploded = texts.select(*key, F.posexplode(tokens(F.col("review_text"), split)).alias("pos", "word"))
-    return exploded.groupBy(*key, "word").agg(
-        F.count(F.lit(1)).alias("word_count"), F.min("pos").cast("int").alias("first_pos"))
+    return _counted_words(texts, key, split).select(*key, F.inline_outer("words"))
 
 
-def top_words(counts: DataFrame, key: list[str], k: int = 5) -> DataFrame:
+def top_words(texts: DataFrame, key: list[str], split: str = SINGLE_SPACE, k: int = 5) -> DataFrame:
     """Per ``key`` the ``k`` most frequent words, ties by earlier first position."""
-    return top_k_per_group(
-        counts, key, [F.col("word_count").desc(), F.col("first_pos").asc()], k,
-        rank_column="word_rank")
+    order = F.transform("words", lambda w: F.struct(
+        (-w["word_count"]).alias("less"), w["first_pos"].alias("first_pos"), w["word"].alias("word")))
+    best = _counted_words(texts, key, split).select(
+        *key, F.posexplode_outer(F.slice(F.sort_array(order), 1, k)).alias("place", "best"))
+    return best.select(*key, (F.col("place") + 1).alias("word_rank"), F.col("best.word").alias("word"),
+                       (-F.col("best.less")).alias("word_count"))
 
 
 def words_per_pick(picks: DataFrame, split: str, as_map: bool, k: int = 5) -> DataFrame:
@@ -188,7 +213,7 @@ def words_per_pick(picks: DataFrame, split: str, as_map: bool, k: int = 5) -> Da
     into one value is bounded too.
     """
     key = ["title", "year", "rating", "review_url"]
-    best = top_words(word_counts(picks, key, split), key, k)
+    best = top_words(picks, key, split, k)
     entry = F.struct(F.col("word_rank"), F.col("word"), F.col("word_count"))
     gathered = best.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("w"))
     if as_map:

@@ -386,9 +386,7 @@ def word_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_top_words_all(spark: SparkSession, root: str) -> DataFrame:
-    counts = reviews.word_counts(_listing_texts(_t(spark, root)), ["review_url"])
-    best = reviews.top_words(counts, ["review_url"])
-    return best.select("review_url", "word_rank", "word", "word_count")
+    return reviews.top_words(_listing_texts(_t(spark, root)), ["review_url"])
 
 
 def corpus_word_frequency(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.html_text import extract_pieces, review_text_udf, single_reviews_column
 from marquee.functions.text import ANY_WHITE_SPACE, SINGLE_SPACE, STOP_WORDS, normalize, tokens
+from marquee.operators.reviews import word_counts
 from marquee.plans import jobs
 from tests import html_reference
 
@@ -131,6 +132,16 @@ def test_word_counts_match_brute_force(spark, request, folder):
     assert got == expected
 
 
+def test_words_are_counted_within_their_text(spark, capsys):
+    """Only texts are grouped, so a task's memory doesn't grow with the words it counts."""
+    texts = spark.createDataFrame([("u", "b a b"), ("v", ""), ("w", None), ("u", "c b")], "url string, review_text string")
+    counts = word_counts(texts, ["url"])
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert " HashAggregate" not in plan and plan.count("Exchange") == 1
+    assert sorted(map(tuple, counts.collect())) == [("u", "b", 3, 0), ("u", "c", 1, 0)]
+
+
 def test_top_words_all_are_ranked(spark, small_dir):
     counts = jobs.review_word_counts(spark, small_dir).collect()
     per_url = {}
