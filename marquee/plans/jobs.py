@@ -2,7 +2,7 @@
 
 The input folder holds the raw tables as ``film_catalog.parquet``,
 ``genre_listing.parquet`` and ``review_pages.parquet``.  Question jobs return
-lazy DataFrames; load jobs write stored tables below the session's
+lazy DataFrames, over stored texts where they read page bodies; load jobs write stored tables below the session's
 ``spark.checkpoint.dir`` and return the stored table.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import rows_per_batch, stored
 from marquee.operators import cleaning, films, reviews, sketches
 from marquee.operators.cast import actor_film_counts as _actor_film_counts
 from marquee.operators.cast import director_film_stats as _director_film_stats
@@ -28,6 +29,8 @@ from marquee.sources.store import TableStore
 from marquee.sources.tables import read_raw, table_path
 from marquee.streaming import jobs as streams
 
+PAGES_PER_BATCH = 500
+
 
 def _t(spark: SparkSession, root: str) -> FilmTables:
     return FilmTables.from_dir(spark, root)
@@ -358,8 +361,18 @@ def review_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return reviews.fetch_health(read_raw(spark, root, "review_pages"))
 
 
+def _read_pages(texts: DataFrame) -> DataFrame:
+    """Store texts read from page bodies.
+
+    Pages go to Python a few hundred at a time, so that a worker needs the same memory for
+    any number of pages; that setting only holds for jobs that end here.
+    """
+    with rows_per_batch(texts.sparkSession, PAGES_PER_BATCH):
+        return stored(texts)
+
+
 def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.extract_texts(read_raw(spark, root, "review_pages"))
+    return _read_pages(reviews.extract_texts(read_raw(spark, root, "review_pages")))
 
 
 def _listing_texts(t: FilmTables) -> DataFrame:

@@ -142,6 +142,18 @@ def test_words_are_counted_within_their_text(spark, capsys):
     assert sorted(map(tuple, counts.collect())) == [("u", "b", 3, 0), ("u", "c", 1, 0)]
 
 
+@pytest.mark.parametrize("query", [jobs.review_text_extract])
+def test_pages_are_read_in_small_batches(spark, small_dir, monkeypatch, query):
+    """Pages are read while the batch size holds, and the session's own setting comes back."""
+    key, sizes = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(key)
+    store = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda texts: sizes.append(int(spark.conf.get(key))) or store(texts))
+    plan = query(spark, small_dir)._jdf.queryExecution().toString()
+    assert sizes == [jobs.PAGES_PER_BATCH] and "ArrowEvalPython" not in plan
+    assert spark.conf.get(key) == before
+
+
 def test_top_words_all_are_ranked(spark, small_dir):
     counts = jobs.review_word_counts(spark, small_dir).collect()
     per_url = {}
