@@ -378,7 +378,7 @@ def review_text_extract(spark: SparkSession, root: str) -> DataFrame:
 def _listing_texts(t: FilmTables) -> DataFrame:
     """Normalized text of the chosen page of every listing review URL."""
     urls = t.listing_with_repeats("review_url").select(F.col("review_url").alias("url")).distinct()
-    return reviews.chosen_texts(t.pages, urls).withColumnRenamed("url", "review_url")
+    return _read_pages(reviews.chosen_texts(t.pages, urls).withColumnRenamed("url", "review_url"))
 
 
 def review_word_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_words_are_counted_within_their_text(spark, capsys):
     assert sorted(map(tuple, counts.collect())) == [("u", "b", 3, 0), ("u", "c", 1, 0)]
 
 
-@pytest.mark.parametrize("query", [jobs.review_text_extract])
+@pytest.mark.parametrize("query", [jobs.review_text_extract, jobs.film_top_words_all])
 def test_pages_are_read_in_small_batches(spark, small_dir, monkeypatch, query):
     """Pages are read while the batch size holds, and the session's own setting comes back."""
     key, sizes = "spark.sql.execution.arrow.maxRecordsPerBatch", []
