Keep streamed genre pairs in a table instead of state stores

Symptom: films_per_genre_stream used 718 task seconds, 451 JVM seconds and 14 GC seconds per input GB (0.02 GB of tables).
Evidence: each repeated snapshot was shuffled, sorted for a join with all catalog pairs and looked up in a state store, and a second state store kept the counts.
Fix: each micro-batch drops its repeated (film, genre) pairs before the shuffle and appends the rest under its own number; genre_counts takes each pair once over all batches and the catalog. Progress starts in a new checkpoint folder, so an existing stream reads its source folder again from the start, and the table genre_counts_stream is no longer written.
Effect: at 1 GB of input CPU 400 -> 263 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 75 MB; at 6 GB of input CPU 747 -> 564 s, shuffle 1.58 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.00 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 399 -> 257 s, shuffle 0.27 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 75 MB.

@@ -14,9 +14,9 @@ writes a stored table:
   number, with the latest successful fetch of each URL; a replayed batch counts
   once.  Reading the table picks each URL's latest text over all batches, and
   the store merges the batches into one version every so often.
-* ``update_genre_counts_stream`` counts, per genre, the distinct listing
-  films the fixed catalog does not already give that genre.  Adding the
-  catalog's own counts gives distinct films per genre over both sources.
+* ``update_genre_counts_stream`` appends each micro-batch's distinct films per
+  genre once, under its own number.  Reading the counts takes each film and
+  genre once over all batches and the fixed catalog.
 
 ``trigger_once=True`` (the default) processes what is available and stops,
 which is how a scheduled job runs; ``False`` keeps the query running.
@@ -156,38 +156,29 @@ def update_genre_counts_stream(
     trigger_once: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Count distinct listing-only (film, genre) pairs per genre as snapshots arrive.
+    """Keep the distinct (film, genre) pairs of listing snapshots as they arrive; ``genre_counts`` counts them.
 
-    ``catalog`` is the clean catalog, a fixed table joined to every batch.
+    ``catalog`` is the clean catalog, a fixed table; its pairs are stored once per start.
     """
     raw = read_stream(spark, source, RAW_LISTING, max_files)
     pairs = cleaning.listing_rows(raw).select(*FILM_KEY, F.explode("genre").alias("genre"))
-    # The fixed side is joined to every micro-batch: store its pairs once per
-    # start so that each batch scans Parquet instead of re-cleaning the catalog.
-    fixed = store.overwrite(catalog_genre_pairs(catalog), f"{table}_catalog_pairs")
-    new_pairs = (pairs.join(fixed, [*FILM_KEY, "genre"], "left_anti")
-                      .dropDuplicates([*FILM_KEY, "genre"]))
-    counts = new_pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("film_count"))
+    store.overwrite(catalog_genre_pairs(catalog), f"{table}_catalog_pairs")
+    streamed = f"{table}_listing_pairs"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: every batch carries all genres, so the table is replaced.
-        store.overwrite(batch, table)
+        # Made distinct before the shuffle: most snapshots repeat a film.
+        store.append(batch.distinct(), streamed, [*FILM_KEY, "genre"], number=batch_id)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", store.checkpoint_path(table)))
+    query = (pairs.writeStream.foreachBatch(write)
+             .option("checkpointLocation", store.checkpoint_path(streamed)))
     query = query.trigger(availableNow=True) if trigger_once else query
     return _start(spark, query, trigger_once)
 
 
 def genre_counts(catalog: DataFrame, store: TableStore, table: str = "genre_counts_stream") -> DataFrame:
-    """Distinct films per genre: the catalog's pairs plus the streamed listing-only pairs."""
-    pairs_table = f"{table}_catalog_pairs"
-    pairs = store.read(pairs_table) if store.exists(pairs_table) else catalog_genre_pairs(catalog)
-    fixed = pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("c"))
-    if store.exists(table):
-        streamed = store.read(table).withColumnRenamed("film_count", "s")
-        joined = fixed.join(streamed, "genre", "full_outer")
-    else:
-        joined = fixed.withColumn("s", F.lit(0).cast("bigint"))
-    return joined.select(
-        "genre", (F.coalesce(F.col("c"), F.lit(0)) + F.coalesce(F.col("s"), F.lit(0))).alias("film_count"))
+    """Distinct films per genre over the catalog and all listing snapshots streamed so far."""
+    fixed, streamed = f"{table}_catalog_pairs", f"{table}_listing_pairs"
+    pairs = store.read(fixed) if store.exists(fixed) else catalog_genre_pairs(catalog)
+    if store.exists(streamed):
+        pairs = pairs.unionByName(store.read(streamed)).distinct()
+    return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("film_count"))

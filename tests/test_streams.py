@@ -11,6 +11,8 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from marquee.operators import cleaning
 from marquee.operators.genres import films_per_genre
 from marquee.schemas import RAW_CATALOG, RAW_LISTING, RAW_REVIEW_PAGES
@@ -100,6 +102,22 @@ def test_genre_count_stream_equals_batch_counts(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_genre_stream_keeps_each_film_and_genre_of_a_batch_once(spark):
+    source, store = tempfile.mkdtemp(prefix="marquee-src-"), _scratch_store(spark)
+    catalog = cleaning.catalog_clean(spark.createDataFrame(CATALOG, RAW_CATALOG))
+    empty = [tuple(None for _ in LISTING[0])]
+    _drop(spark, LISTING * 3 + empty, RAW_LISTING, source, "part0")
+    query = streams.update_genre_counts_stream(spark, source, catalog, store)
+    # The pairs are in the table alone, not also in a state store.
+    assert query.recentProgress and not any(progress.stateOperators for progress in query.recentProgress)
+    streams.update_genre_counts_stream(spark, source, catalog, store)  # finds nothing new
+    kept = store.read("genre_counts_stream_listing_pairs")
+    listing = cleaning.listing_clean(spark.createDataFrame(LISTING, RAW_LISTING))
+    assert _rows(kept) == _rows(listing.select("title", "year", F.explode("genre").alias("genre")).distinct())
+    expected = films_per_genre(cleaning.pooled(catalog, listing))
+    assert _rows(streams.genre_counts(catalog, store)) == _rows(expected)
+
+
 def test_review_text_stream_equals_batch_choice(spark, odd_dir):
     from marquee.operators.reviews import chosen_texts
     from marquee.sources.tables import read_raw, table_path
