@@ -36,6 +36,20 @@ def test_an_occurrence_is_sent_once_for_all_phrases_that_grow_from_it(spark):
     assert [x.f for x in rows] == [20] * 5
 
 
+def test_rare_pairs_are_not_indexed_for_longer_phrases(spark):
+    texts = ["a b c"] * 6 + ["c a", "b a c", "a b", "a b a b", None, ""]
+    docs = spark.createDataFrame([("en", x) for x in texts], "lang string, text string").coalesce(1)
+    words = docs.mapInArrow(collocations._count_words, "lang string, phrase string, w0 long, f long").filter("phrase <> ''")
+    single = collocations.PhraseFilter(words, 1)
+    pairs = collocations.PhraseFilter(collocations._phrases(docs, [single], 2, 1000).filter("f >= 6"), 2)
+    batches = docs.toArrow().to_batches()
+    kept = [sum(np.count_nonzero(x) for x in collocations._shards(iter(batches), known, 1000)) for known in ([single], [single, pairs])]
+    assert kept == [6 * 3 + 2 + 3 + 2 + 4, 6 * 3]
+    assert [x.f for x in collocations._phrases(docs, [single, pairs], 5, 1000).collect()] == [6]
+    none = collocations.PhraseFilter(words.filter("false"), 1)
+    assert collocations._phrases(docs, [single, none], 5, 1000).isEmpty()
+
+
 def _expected(rows, least):
     """Every scored phrase by plain counting."""
     counts, total = defaultdict(Counter), Counter()
